@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions import payload as P
+from eventlake.session import checkpoint_root
 from eventlake.operators.trips import parse_payloads
 
 
@@ -96,9 +97,16 @@ def ordered_positions(df: DataFrame, order: str | list[str], partitions: int | N
     global positions. No step moves all rows into one task.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [order] if isinstance(order, str) else list(order)
-    ranged = df.repartitionByRange(partitions, *order_cols).withColumn("_part", F.spark_partition_id())
+    # Range bounds come from sampling, so the partition of a row is fixed once by checkpointing
+    # (to the shared checkpoint folder) before counts and local numbers are derived from it.
+    ranged = (
+        df.repartitionByRange(partitions, *order_cols)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols)) - 1
     )

@@ -112,3 +112,85 @@ def land_trips_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     land_batch(spark, read_table(spark, tables_dir, "trip_records"), layout)
     return spark.table(layout.table)
 
+
+
+# Reference SQL (DuckDB dialect, views named after the tables) for the lake reports.
+
+REPLAYED_ARRIVAL_SQL = """
+WITH o AS (SELECT epoch_us(TIMESTAMPTZ '2025-04-01 00:00:00+00') AS origin)
+SELECT trip_id, dropoff_datetime,
+  make_timestamp(origin + (epoch_us(dropoff_datetime) - origin
+      - (((epoch_us(dropoff_datetime) - origin) % 1800) + 1800) % 1800) // 1800) AS arrival_ts
+FROM landed_trips, o
+"""
+
+REPLAYED_TRIP_STATISTICS_SQL = """
+WITH o AS (SELECT epoch_us(TIMESTAMPTZ '2025-04-01 00:00:00+00') AS origin),
+r AS (
+  SELECT origin + (epoch_us(dropoff_datetime) - origin
+      - (((epoch_us(dropoff_datetime) - origin) % 1800) + 1800) % 1800) // 1800 AS arrival_us,
+    passenger_count, total_amount
+  FROM landed_trips, o
+  WHERE dropoff_datetime IS NOT NULL
+    AND pickup_latitude <> 0 AND pickup_longitude <> 0 AND dropoff_latitude <> 0 AND dropoff_longitude <> 0)
+SELECT make_timestamp((arrival_us - (((arrival_us % 2000000) + 2000000) % 2000000))) AS window_start,
+  count(*) AS trip_count, sum(passenger_count)::BIGINT AS passenger_count,
+  sum(total_amount::DECIMAL(38,2))::DOUBLE AS total_amount
+FROM r GROUP BY 1
+"""
+
+ONE_HOUR_PARTITION_SQL = """
+SELECT * FROM landed_trips WHERE year = '2025' AND month = '12' AND day = '31' AND hour = '22'
+"""
+
+STORED_FILE_SQL = "SELECT * FROM landed_trips"
+
+FIRST_TEN_BY_DROPOFF_SQL = """
+SELECT (row_number() OVER (ORDER BY dropoff_datetime NULLS LAST, trip_id NULLS LAST,
+    pickup_latitude NULLS LAST, pickup_longitude NULLS LAST, dropoff_latitude NULLS LAST,
+    dropoff_longitude NULLS LAST, trip_distance NULLS LAST, passenger_count NULLS LAST,
+    pickup_datetime NULLS LAST, total_amount NULLS LAST, year NULLS LAST, month NULLS LAST,
+    day NULLS LAST, hour NULLS LAST) - 1)::INT AS position, *
+FROM landed_trips
+ORDER BY position LIMIT 10
+"""
+
+HOURLY_SUMMARY_SQL = """
+SELECT year, month, day, hour, count(*) AS trips, sum(passenger_count)::BIGINT AS passengers,
+  sum(total_amount::DECIMAL(38,2))::DOUBLE AS total_amount, avg(trip_distance) AS avg_distance,
+  count(*) FILTER (WHERE pickup_latitude IS NULL OR pickup_longitude IS NULL
+                   OR dropoff_latitude IS NULL OR dropoff_longitude IS NULL) AS null_coordinate_rows
+FROM landed_trips GROUP BY ALL
+"""
+
+NULLS_PER_PARTITION_COLUMN_SQL = """
+WITH p AS (
+  SELECT year, month, day, hour, count(*) AS rows,
+    count(*) FILTER (WHERE pickup_latitude IS NULL) AS pickup_latitude,
+    count(*) FILTER (WHERE pickup_longitude IS NULL) AS pickup_longitude,
+    count(*) FILTER (WHERE dropoff_latitude IS NULL) AS dropoff_latitude,
+    count(*) FILTER (WHERE dropoff_longitude IS NULL) AS dropoff_longitude,
+    count(*) FILTER (WHERE trip_id IS NULL) AS trip_id,
+    count(*) FILTER (WHERE trip_distance IS NULL) AS trip_distance,
+    count(*) FILTER (WHERE passenger_count IS NULL) AS passenger_count,
+    count(*) FILTER (WHERE pickup_datetime IS NULL) AS pickup_datetime,
+    count(*) FILTER (WHERE dropoff_datetime IS NULL) AS dropoff_datetime,
+    count(*) FILTER (WHERE total_amount IS NULL) AS total_amount
+  FROM landed_trips GROUP BY ALL)
+SELECT year, month, day, hour, column_name, null_rows, rows FROM p
+UNPIVOT (null_rows FOR column_name IN (pickup_latitude, pickup_longitude, dropoff_latitude,
+  dropoff_longitude, trip_id, trip_distance, passenger_count, pickup_datetime, dropoff_datetime, total_amount))
+"""
+
+LATEST_ROW_PER_TRIP_SQL = """
+SELECT trip_id, pickup_latitude, pickup_longitude, dropoff_latitude, dropoff_longitude, trip_distance,
+       passenger_count, pickup_datetime, dropoff_datetime, total_amount, year, month, day, hour
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY year DESC NULLS LAST, month DESC NULLS LAST,
+      day DESC NULLS LAST, hour DESC NULLS LAST, dropoff_datetime DESC NULLS LAST, total_amount DESC NULLS LAST,
+      pickup_latitude DESC NULLS LAST, pickup_longitude DESC NULLS LAST, dropoff_latitude DESC NULLS LAST,
+      dropoff_longitude DESC NULLS LAST, trip_distance DESC NULLS LAST, passenger_count DESC NULLS LAST,
+      pickup_datetime DESC NULLS LAST) AS r
+  FROM landed_trips WHERE trip_id IS NOT NULL)
+WHERE r = 1
+"""

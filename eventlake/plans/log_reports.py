@@ -24,3 +24,29 @@ def dedupe_log_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest logged price per log group, ticker and hour."""
     return L.max_prices_per_hour(read_table(spark, tables_dir, "log_events"))
+
+
+# Reference SQL (DuckDB dialect, views named after the tables).
+
+RETAINED_THREE_DAYS_SQL = """
+SELECT * FROM log_events
+WHERE timestamp_ms >= epoch_ms(TIMESTAMPTZ '2026-01-05 15:00:00+00') - 3 * 86400000
+"""
+
+FIRST_COPY_PER_MESSAGE_SQL = """
+SELECT event_id, log_group, log_stream, message, timestamp_ms, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY log_group, log_stream, message, timestamp_ms
+                               ORDER BY ingested_at, event_id) AS r
+  FROM log_events) WHERE r = 1
+"""
+
+HOURLY_MAX_LOGGED_PRICE_SQL = """
+WITH used AS (
+  SELECT log_group, timestamp_ms,
+         regexp_extract(message, '^([^:]+):  max - (-?[0-9]+(?:\\.[0-9]+)?)\\n\\z', 1) AS ticker,
+         regexp_extract(message, '^([^:]+):  max - (-?[0-9]+(?:\\.[0-9]+)?)\\n\\z', 2) AS price
+  FROM log_events)
+SELECT log_group, ticker, make_timestamp(timestamp_ms // 3600000 * 3600000000) AS hour_start,
+       count(*) AS messages, max(price::DOUBLE) AS max_price
+FROM used WHERE ticker <> '' GROUP BY 1, 2, 3
+"""

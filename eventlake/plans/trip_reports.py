@@ -139,3 +139,52 @@ def trip_statistics_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = trip_statistics(spark, tables_dir)
     return shingle(stats, ["trip_count", "passenger_count", "total_amount"], 24).select("window_start", "shingle")
 
+
+
+# Reference SQL (DuckDB dialect, over views named after the tables) for reports whose result SQL
+# states exactly; tests compare the Spark reports with it.
+
+TRAFFIC_PER_SHARD_MINUTE_SQL = """
+SELECT make_timestamp(epoch_us(arrival_ts) // 60000000 * 60000000) AS window_start,
+       shard, count(*) AS records, sum(octet_length(data))::BIGINT AS bytes
+FROM trip_records
+GROUP BY 1, 2
+"""
+
+SHARD_KEY_SPREAD_SQL = """
+WITH stored AS (
+  SELECT shard, seq, min(partition_key) AS partition_key FROM trip_records GROUP BY shard, seq
+), per_key AS (
+  SELECT shard, partition_key, count(*) AS n FROM stored GROUP BY shard, partition_key
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY shard ORDER BY n DESC, partition_key) AS r,
+         sum(n) OVER (PARTITION BY shard) AS records, count(*) OVER (PARTITION BY shard) AS distinct_keys
+  FROM per_key
+)
+SELECT shard, records::BIGINT AS records, distinct_keys::BIGINT AS distinct_keys, partition_key AS top_key,
+       n AS top_key_records, n / records AS top_key_share
+FROM ranked WHERE r = 1
+"""
+
+TOP_PARTITION_KEYS_SQL = """
+WITH per_key AS (SELECT partition_key, count(*) AS records FROM trip_records GROUP BY partition_key)
+SELECT (row_number() OVER (ORDER BY records DESC, partition_key))::INT AS rank, partition_key, records,
+       records / (SELECT count(*) FROM trip_records) AS share
+FROM per_key ORDER BY records DESC, partition_key LIMIT 10
+"""
+
+REREAD_RECORDS_SQL = """
+SELECT shard, seq, count(*) AS copies, min(arrival_ts) AS arrival_ts
+FROM trip_records GROUP BY shard, seq HAVING count(*) > 1
+"""
+
+RECORDS_FROM_START_SQL = """
+SELECT seq, shard, partition_key, arrival_ts, data FROM trip_records
+WHERE arrival_ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+"""
+
+SHARD_FIVE_BATCHES_SQL = """
+WITH stored AS (SELECT DISTINCT seq, arrival_ts, data FROM trip_records WHERE shard = 5),
+numbered AS (SELECT *, (row_number() OVER (ORDER BY seq) - 1)::BIGINT AS position FROM stored)
+SELECT seq, position // 25 AS batch_no, position, arrival_ts, data FROM numbered
+"""
