@@ -15,6 +15,7 @@ number, so scores do not depend on partitioning, retries or batch boundaries.
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Sequence
 
@@ -83,7 +84,11 @@ class _Branch:
 
 
 class RandomCutTree:
-    """One robust random cut tree over a changing sample of points, keyed by row number."""
+    """One robust random cut tree over a changing sample of points, keyed by row number.
+
+    Scoring walks the path a point would take on insertion without changing the tree; only points
+    kept in the sample are inserted.
+    """
 
     def __init__(self) -> None:
         self.root = None
@@ -92,56 +97,71 @@ class RandomCutTree:
     def __len__(self) -> int:
         return len(self.leaves)
 
-    def insert(self, key: int, point: np.ndarray, rng: np.random.Generator) -> _Leaf:
-        if self.root is None:
-            leaf = _Leaf(point)
-            self.root = leaf
-            self.leaves[key] = leaf
-            return leaf
+    def route(self, point: np.ndarray, rng: np.random.Generator):
+        """Draw the random cuts that place `point`: (path of branches, node, cut dim, cut value).
+
+        `node` is where the point separates from the tree (a new branch goes above it); a cut dim
+        of -1 means `node` is a leaf holding the same point.
+        """
+        path = []
         node = self.root
         while True:
             lo = np.minimum(node.lo, point)
             hi = np.maximum(node.hi, point)
             span = hi - lo
-            total = float(span.sum())
+            cumulative = np.add.accumulate(span)
+            total = float(cumulative[-1])
             if total == 0.0:
-                # Identical to every point below: only a leaf can have an empty box.
-                node.count += 1
-                self._add_to_ancestors(node.parent)
-                self.leaves[key] = node
-                return node
-            cumulative = np.cumsum(span)
-            r = rng.uniform(0.0, total)
-            dim = int(np.searchsorted(cumulative, r, side="right"))
-            dim = min(dim, len(span) - 1)
-            cut = float(lo[dim] + r - (cumulative[dim] - span[dim]))
+                return path, node, -1, 0.0
+            r = rng.random() * total
+            dim = min(int(cumulative.searchsorted(r, "right")), len(span) - 1)
+            cut = float(lo[dim]) + r - float(cumulative[dim] - span[dim])
             if cut < node.lo[dim] or cut >= node.hi[dim]:
-                leaf = _Leaf(point)
-                parent = node.parent
-                branch = _Branch(dim, cut, leaf, node) if cut < node.lo[dim] else _Branch(dim, cut, node, leaf)
-                self._replace(parent, node, branch)
-                self._add_to_ancestors(parent, point)
-                self.leaves[key] = leaf
-                return leaf
+                return path, node, dim, cut
+            path.append(node)
             node = node.left if point[node.dim] <= node.cut else node.right
 
-    def _replace(self, parent, old, new) -> None:
-        new.parent = parent
-        if parent is None:
-            self.root = new
-        elif parent.left is old:
-            parent.left = new
+    @staticmethod
+    def displacement(path, node, dim: int) -> tuple[float, int]:
+        """Collusive displacement of a point routed to (path, node, dim), and the dim credited."""
+        if dim < 0:
+            best, best_dim, child, size = 0.0, -1, node, node.count + 1
         else:
-            parent.right = new
+            best, best_dim, child, size = float(node.count), dim, node, node.count + 1
+        for parent in reversed(path):
+            sibling = parent.right if parent.left is child else parent.left
+            ratio = sibling.count / size
+            if ratio > best:
+                best, best_dim = ratio, parent.dim
+            child, size = parent, parent.count + 1
+        return best, best_dim
 
-    @staticmethod
-    def _add_to_ancestors(node, point: np.ndarray | None = None) -> None:
-        while node is not None:
+    def insert(self, key: int, point: np.ndarray, path, node, dim: int, cut: float) -> None:
+        """Insert a routed point."""
+        if self.root is None:
+            self.root = self.leaves[key] = _Leaf(point)
+            return
+        if dim < 0:
             node.count += 1
-            if point is not None:
-                np.minimum(node.lo, point, out=node.lo)
-                np.maximum(node.hi, point, out=node.hi)
-            node = node.parent
+            self.leaves[key] = node
+            for parent in path:
+                parent.count += 1
+            return
+        leaf = _Leaf(point)
+        parent = path[-1] if path else None
+        branch = _Branch(dim, cut, leaf, node) if cut < node.lo[dim] else _Branch(dim, cut, node, leaf)
+        branch.parent = parent
+        if parent is None:
+            self.root = branch
+        elif parent.left is node:
+            parent.left = branch
+        else:
+            parent.right = branch
+        for ancestor in path:
+            ancestor.count += 1
+            np.minimum(ancestor.lo, point, out=ancestor.lo)
+            np.maximum(ancestor.hi, point, out=ancestor.hi)
+        self.leaves[key] = leaf
 
     def delete(self, key: int) -> None:
         leaf = self.leaves.pop(key)
@@ -157,28 +177,21 @@ class RandomCutTree:
             self.root = None
             return
         sibling = parent.right if parent.left is leaf else parent.left
-        self._replace(parent.parent, parent, sibling)
-        node = sibling.parent
+        grand = parent.parent
+        sibling.parent = grand
+        if grand is None:
+            self.root = sibling
+        elif grand.left is parent:
+            grand.left = sibling
+        else:
+            grand.right = sibling
+        node = grand
         while node is not None:
             node.count -= 1
             node.lo = np.minimum(node.left.lo, node.right.lo)
             node.hi = np.maximum(node.left.hi, node.right.hi)
             node = node.parent
 
-    @staticmethod
-    def displacement(leaf: _Leaf) -> tuple[float, int]:
-        """Collusive displacement of a leaf and the dimension of the cut that gave it."""
-        best, best_dim = 0.0, -1
-        node = leaf
-        while node.parent is not None:
-            parent = node.parent
-            sibling = parent.right if parent.left is node else parent.left
-            ratio = sibling.count / node.count
-            if ratio > best:
-                best, best_dim = ratio, parent.dim
-            node = parent
-        return best, best_dim
-
 
 def _score_series(
     points: list,
@@ -190,37 +203,45 @@ def _score_series(
     seed: int,
     series_seed: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sum of scores and of per-measure attributions over `trees` for every row of one series."""
+    """Sum of scores and of per-measure attributions over `trees` for every row of one series.
+
+    Each tree has its own random stream, seeded by (seed, series, tree) and consumed in row order,
+    so results do not depend on how trees are grouped into tasks.
+    """
     n = len(points)
     scores = np.zeros(n)
     credit = np.zeros((n, n_measures))
     forest = [RandomCutTree() for _ in trees]
-    reservoirs: list[dict[int, float]] = [{} for _ in trees]
+    streams = [np.random.default_rng([seed, series_seed, tree_id]) for tree_id in trees]
+    reservoirs: list[list] = [[] for _ in trees]
     for i, raw in enumerate(points):
         if raw is None:
             continue
         point = np.nan_to_num(np.asarray(raw, dtype=float))
-        for t, tree_id in enumerate(trees):
-            rng = np.random.default_rng([seed, series_seed, tree_id, i])
-            priority = math.log(max(rng.random(), 1e-300)) * math.exp(-i / decay)
-            tree, reservoir = forest[t], reservoirs[t]
-            keep = len(reservoir) < sample
-            if not keep:
-                weakest = min(reservoir, key=reservoir.__getitem__)
-                if priority > reservoir[weakest]:
-                    tree.delete(weakest)
-                    del reservoir[weakest]
-                    keep = True
-            leaf = tree.insert(i, point, rng)
-            if i >= warmup and len(tree) > 1:
-                value, dim = tree.displacement(leaf)
+        weight = math.exp(-i / decay)
+        for t in range(len(trees)):
+            tree, rng, reservoir = forest[t], streams[t], reservoirs[t]
+            priority = math.log(max(rng.random(), 1e-300)) * weight
+            if tree.root is None:
+                tree.insert(i, point, [], None, -1, 0.0)
+                heapq.heappush(reservoir, (priority, i))
+                continue
+            path, node, dim, cut = tree.route(point, rng)
+            if i >= warmup:
+                value, credited = tree.displacement(path, node, dim)
                 scores[i] += value
-                if dim >= 0:
-                    credit[i, dim % n_measures] += value
-            if keep:
-                reservoir[i] = priority
-            else:
-                tree.delete(i)
+                if credited >= 0:
+                    credit[i, credited % n_measures] += value
+            if len(reservoir) < sample:
+                tree.insert(i, point, path, node, dim, cut)
+                heapq.heappush(reservoir, (priority, i))
+            elif priority > reservoir[0][0]:
+                _, evicted = heapq.heapreplace(reservoir, (priority, i))
+                tree.delete(evicted)
+                if tree.root is None:
+                    tree.insert(i, point, [], None, -1, 0.0)
+                else:
+                    tree.insert(i, point, *tree.route(point, rng))
     return scores, credit
 
 

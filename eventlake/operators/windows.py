@@ -55,12 +55,22 @@ def traffic(records: DataFrame, every: str = "1 minute", time_col: str = "arriva
 
 
 def windowed_count(
-    rows: DataFrame, key: str = "ticker", size: str = "5 seconds", time_col: str = "arrival_ts"
+    rows: DataFrame,
+    key: str = "ticker",
+    size: str = "5 seconds",
+    time_col: str = "arrival_ts",
+    counted: Column | None = None,
 ) -> DataFrame:
-    """Rows per key and tumbling window, with the count formatted as "<key>,<count>.0"."""
+    """Rows per key and tumbling window, with the count formatted as "<key>,<count>.0".
+
+    With `counted`, other rows pass through the aggregation uncounted (moving a stream's watermark)
+    and windows without a counted row are left out.
+    """
+    flag = F.lit(True) if counted is None else counted
     return (
         rows.groupBy(F.window(F.col(time_col), size).alias("w"), key)
-        .agg(F.count(F.lit(1)).alias("record_count"))
+        .agg(F.count_if(flag).alias("record_count"))
+        .where(F.col("record_count") > 0)
         .select(
             F.col("w.start").alias("window_start"),
             key,
@@ -78,17 +88,25 @@ def windowed_extremes(
     slide: str = "5 seconds",
     time_col: str = "arrival_ts",
     which: tuple[str, ...] = ("min", "max"),
+    counted: Column | None = None,
 ) -> DataFrame:
-    """Lowest and/or highest value per key and sliding window (each row falls in size/slide windows)."""
-    aggs = []
-    if "min" in which:
-        aggs.append(F.min(value).alias(f"min_{value}"))
-    if "max" in which:
-        aggs.append(F.max(value).alias(f"max_{value}"))
+    """Lowest and/or highest value per key and sliding window (each row falls in size/slide windows).
+
+    With `counted`, other rows pass through uncounted and windows without a counted row are left out.
+    """
+    flag = F.lit(True) if counted is None else counted
+    aggs = [F.count_if(flag).alias("_used")]
+    names = []
+    for name in ("min", "max"):
+        if name in which:
+            agg = F.min if name == "min" else F.max
+            aggs.append(agg(F.when(flag, F.col(value))).alias(f"{name}_{value}"))
+            names.append(f"{name}_{value}")
     return (
         rows.groupBy(F.window(F.col(time_col), size, slide).alias("w"), key)
         .agg(*aggs)
-        .select(F.col("w.start").alias("window_start"), key, *[a for a in [f"min_{value}", f"max_{value}"] if a.split("_")[0] in which])
+        .where(F.col("_used") > 0)
+        .select(F.col("w.start").alias("window_start"), key, *names)
     )
 
 

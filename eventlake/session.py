@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -25,13 +26,35 @@ RECOMMENDED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the library's rules depend on to an existing session."""
+    """Apply the settings the library's rules depend on to an existing session.
+
+    Also ships this package to the executors' Python workers (as ``--py-files`` would), once per
+    Spark context, so that pandas functions defined here can be unpickled there.
+    """
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED_FLAG = "spark.eventlake.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add a zip of this package to the context's Python files, once."""
+    context = spark.sparkContext
+    if context.getConf().get(_SHIPPED_FLAG, None) == "true" or spark.conf.get(_SHIPPED_FLAG, None) == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive_dir = tempfile.mkdtemp(prefix="eventlake-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(archive_dir, "eventlake"), "zip", root_dir=os.path.dirname(package_dir), base_dir="eventlake"
+    )
+    context.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")
+
+
 def build_session(master: str | None = None, app_name: str = "eventlake", **conf: str) -> SparkSession:
     """Create (or get) a session with the required and recommended settings."""
     builder = SparkSession.builder.appName(app_name)
