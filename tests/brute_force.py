@@ -157,3 +157,40 @@ def land_outcome(data: bytes) -> tuple[str, str | None]:
     if decision == "error":
         return "error", reason
     return ("landed", None) if convert(data) is not None else ("error", "bad_value")
+
+
+_DECIMAL_TEXT = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+
+def tick(data: bytes) -> tuple[str, str | None, float | None]:
+    """(status, ticker text, price) as the ticker jobs read a tick payload."""
+    _, doc = decode(data)
+    if not isinstance(doc, dict) or "TICKER" not in doc:
+        return "error", None, None
+    t = doc["TICKER"]
+    k = kind(t)
+    if k == "string":
+        ticker = t
+    elif k == "null":
+        ticker = "null"
+    elif k == "integer":
+        ticker = str(t)
+    elif k == "decimal":
+        ticker = repr(float(t)) if abs(t) >= 1e-3 and abs(t) < 1e7 else None
+    elif k == "boolean":
+        ticker = "true" if t else "false"
+    else:
+        ticker = ""
+    if "PRICE" not in doc:
+        return "no_price", ticker, None
+    p = doc["PRICE"]
+    pk = kind(p)
+    if pk in ("integer", "decimal"):
+        price = float(p)
+    elif pk == "string" and _DECIMAL_TEXT.match(p.strip()):
+        price = float(p.strip())
+    elif p is True:
+        price = 1.0
+    else:
+        price = 0.0
+    return "ok", ticker, price
