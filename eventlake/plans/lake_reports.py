@@ -24,7 +24,7 @@ def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fresh_layout(spark: SparkSession, purpose: str) -> LakeLayout:
-    spark.sql("CREATE DATABASE IF NOT EXISTS eventlake")
+    lake.ensure_database(spark, "eventlake")
     return LakeLayout.under(new_work_dir(spark, purpose), f"eventlake.{purpose}_{uuid.uuid4().hex[:10]}")
 
 

@@ -74,7 +74,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        return root.rstrip("/")
+        return plain_local(root).rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
@@ -84,9 +84,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def plain_local(location: str) -> str:
+    """A ``file:`` URI as a plain path; other locations unchanged."""
+    if location.startswith("file://"):
+        return location[len("file://"):]
+    if location.startswith("file:"):
+        return location[len("file:"):]
+    return location
+
+
+def is_local(location: str) -> bool:
+    """True for a path on this machine's file system (no URI scheme)."""
+    return "://" not in location and not location.startswith("file:")
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
-    path = os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    if is_local(path):
+        os.makedirs(path, exist_ok=True)
     return path

@@ -47,6 +47,15 @@ def _check_name(name: str) -> str:
     return name
 
 
+def ensure_database(spark: SparkSession, name: str) -> None:
+    """Create database `name` if absent, stored under the session's checkpoint folder."""
+    from eventlake.session import checkpoint_root
+
+    _check_name(name)
+    location = f"{checkpoint_root(spark)}/warehouse/{name}.db".replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+
+
 def create_lake_table(spark: SparkSession, table: str, location: str, schema: T.StructType = LAKE_SCHEMA) -> None:
     """Declare the database and the external partitioned Parquet table, if absent.
 
@@ -55,7 +64,7 @@ def create_lake_table(spark: SparkSession, table: str, location: str, schema: T.
     """
     _check_name(table)
     if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+        ensure_database(spark, table.split(".")[0])
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     partitions = ", ".join(f"`{name}`" for name in PARTITION_COLUMNS)
     location_sql = location.replace("'", "\\'")

@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.session import is_local, plain_local
+
 
 def start_query(df: DataFrame, name: str, checkpoint: str, trigger: dict, output_mode: str = "append", **sink):
     """Start a streaming query with a name, a checkpoint and a trigger.
@@ -30,17 +32,37 @@ def once_per_batch(marker_dir: str, write: Callable[[DataFrame, int], None]) ->
     """Wrap a batch writer so that a batch replayed after a restart is not written twice.
 
     A marker per batch id is written after the batch's output; a replayed batch with a marker is
-    skipped. The marker folder lives beside the query's checkpoint.
+    skipped. The marker folder lives beside the query's checkpoint: plain files on a local or
+    mounted folder, a small text table written by Spark on other storage.
     """
-    os.makedirs(marker_dir, exist_ok=True)
+    marker_dir = plain_local(marker_dir)
+    local = is_local(marker_dir)
+    if local:
+        os.makedirs(marker_dir, exist_ok=True)
+
+    def done(spark: SparkSession, batch_id: int) -> bool:
+        if local:
+            return os.path.exists(os.path.join(marker_dir, f"{batch_id}.done"))
+        try:
+            return spark.read.text(f"{marker_dir}/{batch_id}.done").count() > 0
+        except Exception:
+            return False
+
+    def mark(spark: SparkSession, batch_id: int) -> None:
+        if local:
+            with open(os.path.join(marker_dir, f"{batch_id}.done"), "w") as f:
+                f.write("done\n")
+        else:
+            spark.createDataFrame([("done",)], "value string").coalesce(1).write.mode("overwrite").text(
+                f"{marker_dir}/{batch_id}.done"
+            )
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        marker = os.path.join(marker_dir, f"{batch_id}.done")
-        if os.path.exists(marker):
+        spark = batch.sparkSession
+        if done(spark, batch_id):
             return
         write(batch, batch_id)
-        with open(marker, "w") as f:
-            f.write("done\n")
+        mark(spark, batch_id)
 
     return run
 
@@ -53,7 +75,9 @@ def records_envelope(df: DataFrame, key: str = "0", line_col: str = "line") -> D
 def create_log_table(spark: SparkSession, table: str, location: str) -> None:
     """Create the log table (partitioned by day) if absent."""
     if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+        from eventlake.sources.lake import ensure_database
+
+        ensure_database(spark, table.split(".")[0])
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} (log_group string, log_stream string, message string, "
         f"timestamp_ms bigint, day string) USING parquet PARTITIONED BY (day) LOCATION '{location}'"

@@ -194,3 +194,62 @@ def tick(data: bytes) -> tuple[str, str | None, float | None]:
     else:
         price = 0.0
     return "ok", ticker, price
+
+
+THROTTLED = "ServiceUnavailableException"
+
+
+def b64(text: str | None) -> bytes | None:
+    import base64
+    import binascii
+
+    if text is None:
+        return None
+    compact = re.sub(r"\s", "", text)
+    if len(compact) % 4 or not re.fullmatch(r"[A-Za-z0-9+/]*={0,2}", compact):
+        return None
+    try:
+        return base64.b64decode(compact, validate=True)
+    except binascii.Error:
+        return None
+
+
+def deliver(batch: dict, faults: dict, retries: int = 3, seed: int = 35) -> list[tuple]:
+    """Outcome rows of one batch row, by simulating the handler's sends."""
+    rows = []
+    kept = []
+    for position, element in enumerate(batch["records"]):
+        seq = element["kinesis"]["sequenceNumber"]
+        data = b64(element["kinesis"]["data"])
+        decision = "error" if data is None else handler(data)[0]
+        trip_id = None
+        if decision == "keep":
+            _, doc = decode(data)
+            v = doc.get("trip_id")
+            trip_id = v if kind(v) == "integer" and -(2**63) <= v < 2**63 else None
+            kept.append(position)
+        rows.append([batch["batch_id"], position, seq, trip_id, {"drop": "dropped", "error": "error"}.get(decision), 0, 0.0, None])
+
+    def code(position, attempt):
+        return faults.get((batch["batch_id"], rows[position][2], attempt))
+
+    if kept and all(code(p, 0) is not None for p in kept):
+        for p in kept:
+            rows[p][4:8] = ["failed", 1, 0.0, code(p, 0)]
+        return [tuple(r) for r in rows]
+    for p in kept:
+        last = None
+        for attempt in range(retries + 1):
+            c = code(p, attempt)
+            if c is None:
+                rows[p][4:6] = ["delivered", attempt + 1]
+                break
+            last = c
+            if c != THROTTLED:
+                rows[p][4:6] = ["error", attempt + 1]
+                break
+        else:
+            rows[p][4:6] = ["failed", retries + 1]
+        rows[p][7] = last
+        rows[p][6] = sum(2 * seed**n / 1000 for n in range(1, rows[p][5]))
+    return [tuple(r) for r in rows]
