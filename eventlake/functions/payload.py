@@ -70,7 +70,11 @@ def json_kind(value: Column) -> Column:
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(schema == "VOID", "null")
         .when(schema.isin(*INTEGER_TYPES), "integer")
-        .when(schema.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$"), "integer")
+        .when(
+            (F.length(schema) == 13) & schema.startswith("DECIMAL(") & schema.endswith(",0)")
+            & (F.substring(schema, 9, 2) >= "19"),
+            "integer",
+        )
         .when(schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT"), "decimal")
         .when(schema == "STRING", "string")
         .when(schema == "BOOLEAN", "boolean")
@@ -113,11 +117,9 @@ _MAX_EPOCH_MILLIS = 9_000_000_000_000_000
 def time_value(value: Column, kind: Column) -> Column:
     """A timestamp from time text (read as UTC) or from an integer of epoch milliseconds."""
     text = as_string(value)
-    normalised = F.regexp_replace(F.regexp_replace(text, "Z$", ""), "T", " ")
-    from_text = F.when(
-        (kind == "string") & text.rlike(TIME_TEXT_PATTERN),
-        F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")),
-    )
+    # Once the text has the accepted shape, Spark's own timestamp cast reads it (a trailing 'Z' is
+    # UTC, no zone is the session's UTC) and gives null for impossible dates.
+    from_text = F.when((kind == "string") & text.rlike(TIME_TEXT_PATTERN), text.try_cast("timestamp"))
     millis = as_long(value)
     from_millis = F.when(
         (kind == "integer") & (F.abs(millis) < _MAX_EPOCH_MILLIS), F.timestamp_millis(millis)

@@ -14,7 +14,7 @@ def payload_fields(records: DataFrame, *keep: str) -> DataFrame:
 
     A key repeated within one object counts once, with its last value.
     """
-    parsed = parse_payloads(records).where(F.col("_is_object"))
+    parsed = parse_payloads(records.select(*keep, "data")).where(F.col("_is_object"))
     exploded = parsed.select(*keep, F.explode(F.try_variant_get("_doc", "$", "map<string,variant>")))
     kinds = exploded.select(*keep, "key", "value", P.json_kind(F.col("value")).alias("kind"))
     return kinds.select(

@@ -52,7 +52,7 @@ def hot_partition_keys(records: DataFrame, k: int = 10) -> DataFrame:
 
 def integral_trip_id(records: DataFrame, *keep: str) -> DataFrame:
     """Records whose payload is one JSON object with an integral ``trip_id``, with that id."""
-    parsed = parse_payloads(records)
+    parsed = parse_payloads(records.select(*dict.fromkeys([*keep, "data"])))
     value = P.field(F.col("_doc"), "trip_id")
     with_id = parsed.where(F.col("_is_object")).select(
         *keep, F.when(P.json_kind(value) == "integer", P.as_long(value)).alias("trip_id")

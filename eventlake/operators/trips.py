@@ -209,7 +209,8 @@ def error_rows(classified: DataFrame) -> DataFrame:
 
 def filter_raw_trips(records: DataFrame) -> DataFrame:
     """The handler's decision for every record, forwarding the original bytes unchanged."""
-    return handler_decision(decode_trips(records)).select("seq", "shard", "decision", "data")
+    narrow = records.select("seq", "shard", "data")
+    return handler_decision(decode_trips(narrow)).select("seq", "shard", "decision", "data")
 
 
 def clean_trips(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -218,7 +219,7 @@ def clean_trips(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     `keep` names record columns to carry in front (default ``seq`` and ``arrival_ts``).
     """
     keep = ["seq", "arrival_ts"] if keep is None else keep
-    decoded = decode_trips(records)
+    decoded = decode_trips(records.select(*keep, "data"))
     return decoded.where(sql_counted(decoded)).select(*keep, *trip_columns())
 
 
@@ -232,7 +233,7 @@ def conform(trips: DataFrame) -> DataFrame:
 
 def apply_schema(records: DataFrame) -> DataFrame:
     """Parse object payloads with the declared schema and list the fields that do not fit it."""
-    decoded = decode_trips(records).where(F.col("_is_object"))
+    decoded = decode_trips(records.select("seq", "shard", "data")).where(F.col("_is_object"))
     bad = F.array_compact(
         F.array(*[F.when(~F.col(f"_ok_{name}"), F.lit(name)) for name in sorted(DECLARED_FIELDS)])
     )
@@ -247,7 +248,7 @@ def apply_schema(records: DataFrame) -> DataFrame:
 
 def filter_rule_diff(records: DataFrame) -> DataFrame:
     """Records on which the handler's filter and the SQL filter disagree, with both decisions."""
-    decided = handler_decision(decode_trips(records))
+    decided = handler_decision(decode_trips(records.select("seq", "shard", "data")))
     counted = sql_counted(decided)
     return decided.select(
         "seq", "shard", F.col("decision").alias("handler_decision"), counted.alias("sql_counted")
@@ -259,7 +260,7 @@ def filter_rule_diff(records: DataFrame) -> DataFrame:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Classify each payload: 'empty', 'not_utf8', 'object', 'array', 'scalar' or 'not_json'."""
-    parsed = parse_payloads(records)
+    parsed = parse_payloads(records.select("seq", "shard", "data"))
     first = P.leading_char(F.col("_text"))
     payload_kind = (
         F.when(F.octet_length("data") == 0, "empty")

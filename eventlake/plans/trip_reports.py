@@ -58,17 +58,20 @@ def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed lake rows of the records the handler keeps and that convert."""
-    return trips.land_rows(trips.classify_for_landing(_records(spark, tables_dir)))
+    records = _records(spark, tables_dir).select("arrival_ts", "data")
+    return trips.land_rows(trips.classify_for_landing(records))
 
 
 def lake_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that cannot be landed, with error type, reason, original bytes and arrival hour."""
-    return trips.error_rows(trips.classify_for_landing(_records(spark, tables_dir)))
+    records = _records(spark, tables_dir).select("seq", "shard", "arrival_ts", "data")
+    return trips.error_rows(trips.classify_for_landing(records))
 
 
 def error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error records and distinct payloads per error type, reason and arrival hour."""
-    errors = trips.error_rows(trips.classify_for_landing(_records(spark, tables_dir)))
+    records = _records(spark, tables_dir).select("seq", "shard", "arrival_ts", "data")
+    errors = trips.error_rows(trips.classify_for_landing(records))
     return errors.groupBy("error_type", "reason", "year", "month", "day", "hour").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct(F.sha2("data", 256)).alias("distinct_payloads")
     )
