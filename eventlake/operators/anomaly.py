@@ -53,144 +53,215 @@ def shingle(
     return rows.withColumn("shingle", F.when(filled == size, F.flatten(points)))
 
 
-class _Leaf:
-    __slots__ = ("point", "count", "parent")
+_GOLDEN = 0x9E3779B97F4A7C15
+_MIX1 = np.uint64(0xBF58476D1CE4E5B9)
+_MIX2 = np.uint64(0x94D049BB133111EB)
+_MASK = (1 << 64) - 1
 
-    def __init__(self, point: np.ndarray):
-        self.point = point
-        self.count = 1
-        self.parent = None
 
-    @property
-    def lo(self) -> np.ndarray:
-        return self.point
+def _finalise(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser on uint64 values."""
+    with np.errstate(over="ignore"):
+        x = (x ^ (x >> np.uint64(30))) * _MIX1
+        x = (x ^ (x >> np.uint64(27))) * _MIX2
+        return x ^ (x >> np.uint64(31))
 
-    @property
-    def hi(self) -> np.ndarray:
-        return self.point
 
+def _tree_keys(seed: int, series: int, trees: np.ndarray) -> np.ndarray:
+    """One 64-bit key per tree, from the seed, the series and the tree number."""
+    base = ((seed * _GOLDEN) ^ (series * 0xD1B54A32D192ED03)) & _MASK
+    with np.errstate(over="ignore"):
+        keys = np.uint64(base) ^ (trees.astype(np.uint64) * np.uint64(_GOLDEN))
+    return _finalise(keys)
 
-class _Branch:
-    __slots__ = ("dim", "cut", "left", "right", "parent", "count", "lo", "hi")
 
-    def __init__(self, dim: int, cut: float, left, right):
-        self.dim, self.cut, self.left, self.right = dim, cut, left, right
-        self.parent = None
-        left.parent = self
-        right.parent = self
-        self.count = left.count + right.count
-        self.lo = np.minimum(left.lo, right.lo)
-        self.hi = np.maximum(left.hi, right.hi)
+def _uniforms(keys: np.ndarray, row: int, draws: int, first: int = 0) -> np.ndarray:
+    """Uniforms in [0, 1) for every tree key and draws first..first+draws-1 of a row, (trees, draws).
+
+    Counter-based: each value depends only on (tree key, row, draw), so trees can be grouped into
+    tasks in any way and still draw the same numbers.
+    """
+    counters = np.array([((row * 0x2545F4914F6CDD1D) + (first + d) * _GOLDEN) & _MASK for d in range(draws)], dtype=np.uint64)
+    x = _finalise(keys[:, None] ^ counters[None, :])
+    return (x >> np.uint64(11)).astype(np.float64) * (1.0 / 9007199254740992.0)
 
 
-class RandomCutTree:
-    """One robust random cut tree over a changing sample of points, keyed by row number.
+class ForestGroup:
+    """A group of random cut trees stored as arrays and walked in lockstep.
 
-    Scoring walks the path a point would take on insertion without changing the tree; only points
-    kept in the sample are inserted.
+    Node arrays are indexed [tree, node]. Leaves hold their point in both bounding-box arrays.
+    Each tree keeps a time-decayed weighted reservoir of at most `sample` points.
     """
 
-    def __init__(self) -> None:
-        self.root = None
-        self.leaves: dict[int, _Leaf] = {}
-
-    def __len__(self) -> int:
-        return len(self.leaves)
-
-    def route(self, point: np.ndarray, rng: np.random.Generator):
-        """Draw the random cuts that place `point`: (path of branches, node, cut dim, cut value).
-
-        `node` is where the point separates from the tree (a new branch goes above it); a cut dim
-        of -1 means `node` is a leaf holding the same point.
-        """
-        path = []
-        node = self.root
-        while True:
-            lo = np.minimum(node.lo, point)
-            hi = np.maximum(node.hi, point)
-            span = hi - lo
-            cumulative = np.add.accumulate(span)
-            total = float(cumulative[-1])
-            if total == 0.0:
-                return path, node, -1, 0.0
-            r = rng.random() * total
-            dim = min(int(cumulative.searchsorted(r, "right")), len(span) - 1)
-            cut = float(lo[dim]) + r - float(cumulative[dim] - span[dim])
-            if cut < node.lo[dim] or cut >= node.hi[dim]:
-                return path, node, dim, cut
-            path.append(node)
-            node = node.left if point[node.dim] <= node.cut else node.right
-
-    @staticmethod
-    def displacement(path, node, dim: int) -> tuple[float, int]:
-        """Collusive displacement of a point routed to (path, node, dim), and the dim credited."""
-        if dim < 0:
-            best, best_dim, child, size = 0.0, -1, node, node.count + 1
-        else:
-            best, best_dim, child, size = float(node.count), dim, node, node.count + 1
-        for parent in reversed(path):
-            sibling = parent.right if parent.left is child else parent.left
-            ratio = sibling.count / size
-            if ratio > best:
-                best, best_dim = ratio, parent.dim
-            child, size = parent, parent.count + 1
+    def __init__(self, tree_ids: Sequence[int], dims: int, sample: int, seed: int, series: int) -> None:
+        t, n = len(tree_ids), 2 * sample + 2
+        self.tree_ids = np.asarray(tree_ids, dtype=np.int64)
+        self.keys = _tree_keys(seed, series, self.tree_ids)
+        self.sample, self.seed, self.series = sample, seed, series
+        self.lo = np.zeros((t, n, dims))
+        self.hi = np.zeros((t, n, dims))
+        self.left = np.full((t, n), -1, dtype=np.int64)
+        self.right = np.full((t, n), -1, dtype=np.int64)
+        self.parent = np.full((t, n), -1, dtype=np.int64)
+        self.dim = np.zeros((t, n), dtype=np.int64)
+        self.cut = np.zeros((t, n))
+        self.count = np.zeros((t, n), dtype=np.int64)
+        self.root = np.full(t, -1, dtype=np.int64)
+        self.free = [list(range(n - 1, -1, -1)) for _ in range(t)]
+        self.leaf_of: list[dict[int, int]] = [{} for _ in range(t)]
+        self.reservoir: list[list] = [[] for _ in range(t)]
+        self.max_depth = n
+
+    def route(self, point: np.ndarray, row: int, trees: np.ndarray, first_draw: int):
+        """Draw cuts for `point` in `trees`: (separating node, cut dim or -1, cut, path, depth)."""
+        count = len(trees)
+        sep_node = np.full(count, -1, dtype=np.int64)
+        sep_dim = np.full(count, -1, dtype=np.int64)
+        sep_cut = np.zeros(count)
+        path = np.full((count, 64), -1, dtype=np.int64)
+        depth = np.zeros(count, dtype=np.int64)
+        cur = self.root[trees].copy()
+        pos = np.nonzero(cur >= 0)[0]
+        level = 0
+        draws = _uniforms(self.keys[trees], row, 32, first_draw)
+        while pos.size:
+            if level >= draws.shape[1]:
+                draws = np.concatenate([draws, _uniforms(self.keys[trees], row, 32, first_draw + draws.shape[1])], axis=1)
+            t = trees[pos]
+            nodes = cur[pos]
+            lo = self.lo[t, nodes]
+            hi = self.hi[t, nodes]
+            ulo = np.minimum(lo, point)
+            span = np.maximum(hi, point) - ulo
+            cumulative = np.cumsum(span, axis=1)
+            total = cumulative[:, -1]
+            r = draws[pos, level] * total
+            dim = np.argmax(cumulative > r[:, None], axis=1)
+            rows = np.arange(pos.size)
+            cut = ulo[rows, dim] + r - (cumulative[rows, dim] - span[rows, dim])
+            same = total == 0.0
+            separated = same | (cut < lo[rows, dim]) | (cut >= hi[rows, dim])
+            done = pos[separated]
+            sep_node[done] = nodes[separated]
+            sep_dim[done] = np.where(same[separated], -1, dim[separated])
+            sep_cut[done] = cut[separated]
+            go = ~separated
+            pos, nodes, t = pos[go], nodes[go], t[go]
+            if pos.size:
+                if path.shape[1] <= level:
+                    path = np.concatenate([path, np.full_like(path, -1)], axis=1)
+                path[pos, depth[pos]] = nodes
+                depth[pos] += 1
+                left = point[self.dim[t, nodes]] <= self.cut[t, nodes]
+                cur[pos] = np.where(left, self.left[t, nodes], self.right[t, nodes])
+            level += 1
+        return sep_node, sep_dim, sep_cut, path, depth
+
+    def displacement(self, trees, sep_node, sep_dim, path, depth) -> tuple[np.ndarray, np.ndarray]:
+        """Collusive displacement of a routed point in each tree, and the dim credited with it."""
+        t = trees
+        node_count = self.count[t, sep_node]
+        best = np.where(sep_dim >= 0, node_count.astype(float), 0.0)
+        best_dim = sep_dim.copy()
+        child = sep_node.copy()
+        size = node_count + 1
+        for level in range(int(depth.max(initial=0)) - 1, -1, -1):
+            active = level < depth
+            parent = np.where(active, path[:, level], 0)
+            left = self.left[t, parent]
+            sibling = np.where(left == child, self.right[t, parent], left)
+            ratio = self.count[t, sibling] / size
+            better = active & (ratio > best)
+            best = np.where(better, ratio, best)
+            best_dim = np.where(better, self.dim[t, parent], best_dim)
+            child = np.where(active, parent, child)
+            size = np.where(active, self.count[t, parent] + 1, size)
         return best, best_dim
 
-    def insert(self, key: int, point: np.ndarray, path, node, dim: int, cut: float) -> None:
-        """Insert a routed point."""
-        if self.root is None:
-            self.root = self.leaves[key] = _Leaf(point)
+    def _alloc(self, t: int) -> int:
+        return self.free[t].pop()
+
+    def insert(self, t: int, key: int, point: np.ndarray, node: int, dim: int, cut: float, path: np.ndarray) -> None:
+        ancestors = path[path >= 0]
+        if self.root[t] < 0:
+            leaf = self._alloc(t)
+            self.lo[t, leaf] = point
+            self.hi[t, leaf] = point
+            self.count[t, leaf] = 1
+            self.parent[t, leaf] = -1
+            self.left[t, leaf] = self.right[t, leaf] = -1
+            self.root[t] = leaf
+            self.leaf_of[t][key] = leaf
             return
         if dim < 0:
-            node.count += 1
-            self.leaves[key] = node
-            for parent in path:
-                parent.count += 1
+            self.count[t, node] += 1
+            self.count[t, ancestors] += 1
+            self.leaf_of[t][key] = node
             return
-        leaf = _Leaf(point)
-        parent = path[-1] if path else None
-        branch = _Branch(dim, cut, leaf, node) if cut < node.lo[dim] else _Branch(dim, cut, node, leaf)
-        branch.parent = parent
-        if parent is None:
-            self.root = branch
-        elif parent.left is node:
-            parent.left = branch
+        leaf, branch = self._alloc(t), self._alloc(t)
+        self.lo[t, leaf] = point
+        self.hi[t, leaf] = point
+        self.count[t, leaf] = 1
+        self.left[t, leaf] = self.right[t, leaf] = -1
+        if cut < self.lo[t, node, dim]:
+            self.left[t, branch], self.right[t, branch] = leaf, node
+        else:
+            self.left[t, branch], self.right[t, branch] = node, leaf
+        self.dim[t, branch], self.cut[t, branch] = dim, cut
+        self.count[t, branch] = self.count[t, node] + 1
+        self.lo[t, branch] = np.minimum(self.lo[t, node], point)
+        self.hi[t, branch] = np.maximum(self.hi[t, node], point)
+        above = int(ancestors[-1]) if ancestors.size else -1
+        self.parent[t, branch] = above
+        self.parent[t, node] = branch
+        self.parent[t, leaf] = branch
+        if above < 0:
+            self.root[t] = branch
+        elif self.left[t, above] == node:
+            self.left[t, above] = branch
         else:
-            parent.right = branch
-        for ancestor in path:
-            ancestor.count += 1
-            np.minimum(ancestor.lo, point, out=ancestor.lo)
-            np.maximum(ancestor.hi, point, out=ancestor.hi)
-        self.leaves[key] = leaf
-
-    def delete(self, key: int) -> None:
-        leaf = self.leaves.pop(key)
-        if leaf.count > 1:
-            leaf.count -= 1
-            node = leaf.parent
-            while node is not None:
-                node.count -= 1
-                node = node.parent
+            self.right[t, above] = branch
+        if ancestors.size:
+            self.count[t, ancestors] += 1
+            self.lo[t, ancestors] = np.minimum(self.lo[t, ancestors], point)
+            self.hi[t, ancestors] = np.maximum(self.hi[t, ancestors], point)
+        self.leaf_of[t][key] = leaf
+
+    def delete(self, t: int, key: int) -> None:
+        leaf = self.leaf_of[t].pop(key)
+        if self.count[t, leaf] > 1:
+            self.count[t, leaf] -= 1
+            node = self.parent[t, leaf]
+            while node >= 0:
+                self.count[t, node] -= 1
+                node = self.parent[t, node]
             return
-        parent = leaf.parent
-        if parent is None:
-            self.root = None
+        above = self.parent[t, leaf]
+        self.free[t].append(int(leaf))
+        if above < 0:
+            self.root[t] = -1
             return
-        sibling = parent.right if parent.left is leaf else parent.left
-        grand = parent.parent
-        sibling.parent = grand
-        if grand is None:
-            self.root = sibling
-        elif grand.left is parent:
-            grand.left = sibling
+        sibling = self.right[t, above] if self.left[t, above] == leaf else self.left[t, above]
+        grand = self.parent[t, above]
+        self.parent[t, sibling] = grand
+        self.free[t].append(int(above))
+        if grand < 0:
+            self.root[t] = sibling
+        elif self.left[t, grand] == above:
+            self.left[t, grand] = sibling
         else:
-            grand.right = sibling
+            self.right[t, grand] = sibling
         node = grand
-        while node is not None:
-            node.count -= 1
-            node.lo = np.minimum(node.left.lo, node.right.lo)
-            node.hi = np.maximum(node.left.hi, node.right.hi)
-            node = node.parent
+        while node >= 0:
+            self.count[t, node] -= 1
+            l, r = self.left[t, node], self.right[t, node]
+            self.lo[t, node] = np.minimum(self.lo[t, l], self.lo[t, r])
+            self.hi[t, node] = np.maximum(self.hi[t, r], self.hi[t, l])
+            node = self.parent[t, node]
+
+
+# Draw numbers within a row: 0 for the reservoir priority, then one per tree level when routing.
+_ROUTE_DRAW = 1
 
 
 def _score_series(
@@ -203,45 +274,41 @@ def _score_series(
     seed: int,
     series_seed: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sum of scores and of per-measure attributions over `trees` for every row of one series.
-
-    Each tree has its own random stream, seeded by (seed, series, tree) and consumed in row order,
-    so results do not depend on how trees are grouped into tasks.
-    """
+    """Sum of scores and of per-measure attributions over `trees` for every row of one series."""
     n = len(points)
     scores = np.zeros(n)
     credit = np.zeros((n, n_measures))
-    forest = [RandomCutTree() for _ in trees]
-    streams = [np.random.default_rng([seed, series_seed, tree_id]) for tree_id in trees]
-    reservoirs: list[list] = [[] for _ in trees]
+    dims = next((len(p) for p in points if p is not None), 0)
+    if dims == 0:
+        return scores, credit
+    group = ForestGroup(trees, dims, sample, seed, series_seed)
+    everyone = np.arange(len(trees))
     for i, raw in enumerate(points):
         if raw is None:
             continue
         point = np.nan_to_num(np.asarray(raw, dtype=float))
-        weight = math.exp(-i / decay)
+        priority = np.log(np.maximum(_uniforms(group.keys, i, 1)[:, 0], 1e-300)) * math.exp(-i / decay)
+        # Decide sample membership first; an evicted point leaves its tree before the new one is
+        # routed, scored and (when kept) inserted.
+        keep = np.zeros(len(trees), dtype=bool)
         for t in range(len(trees)):
-            tree, rng, reservoir = forest[t], streams[t], reservoirs[t]
-            priority = math.log(max(rng.random(), 1e-300)) * weight
-            if tree.root is None:
-                tree.insert(i, point, [], None, -1, 0.0)
-                heapq.heappush(reservoir, (priority, i))
-                continue
-            path, node, dim, cut = tree.route(point, rng)
-            if i >= warmup:
-                value, credited = tree.displacement(path, node, dim)
-                scores[i] += value
-                if credited >= 0:
-                    credit[i, credited % n_measures] += value
+            reservoir = group.reservoir[t]
+            p_t = float(priority[t])
             if len(reservoir) < sample:
-                tree.insert(i, point, path, node, dim, cut)
-                heapq.heappush(reservoir, (priority, i))
-            elif priority > reservoir[0][0]:
-                _, evicted = heapq.heapreplace(reservoir, (priority, i))
-                tree.delete(evicted)
-                if tree.root is None:
-                    tree.insert(i, point, [], None, -1, 0.0)
-                else:
-                    tree.insert(i, point, *tree.route(point, rng))
+                heapq.heappush(reservoir, (p_t, i))
+                keep[t] = True
+            elif p_t > reservoir[0][0]:
+                _, evicted = heapq.heapreplace(reservoir, (p_t, i))
+                group.delete(t, evicted)
+                keep[t] = True
+        sep_node, sep_dim, sep_cut, path, depth = group.route(point, i, everyone, _ROUTE_DRAW)
+        rooted = sep_node >= 0
+        if i >= warmup and rooted.any():
+            value, credited = group.displacement(everyone[rooted], sep_node[rooted], sep_dim[rooted], path[rooted], depth[rooted])
+            scores[i] = value.sum()
+            np.add.at(credit[i], credited[credited >= 0] % n_measures, value[credited >= 0])
+        for t in np.nonzero(keep)[0]:
+            group.insert(int(t), i, point, int(sep_node[t]), int(sep_dim[t]), float(sep_cut[t]), path[t, : depth[t]])
     return scores, credit
 
 
@@ -269,21 +336,20 @@ def anomaly_scores(
     indexed = shingled.select(
         *keys,
         order,
+        *[c for c in rows.columns if c not in keys and c != order],
         series_key.alias("_series"),
         (F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1).alias("_idx"),
         "shingle",
     )
     if tree_groups is None:
-        tree_groups = 2 * rows.sparkSession.sparkContext.defaultParallelism
+        tree_groups = rows.sparkSession.sparkContext.defaultParallelism
     group_count = max(1, min(tree_groups, trees))
     per_group = [list(range(g, trees, group_count)) for g in range(group_count)]
     spread = indexed.select("*", F.explode(F.sequence(F.lit(0), F.lit(group_count - 1))).alias("_group"))
     n_measures = len(cols)
-    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*keys).schema.fields)
-    order_type = rows.schema[order].dataType.simpleString()
-    out_schema = (f"{key_schema}, " if key_schema else "") + (
-        f"`{order}` {order_type}, _score double, _credit array<double>"
-    )
+    carried = [c for c in rows.columns if c not in keys]
+    carried_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*keys, *carried).schema.fields)
+    out_schema = f"{carried_schema}, _group int, _score double, _credit array<double>"
 
     def score_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_idx")
@@ -293,20 +359,37 @@ def anomaly_scores(
         scores, credit = _score_series(
             points, per_group[group], n_measures, sample, float(decay), warmup, seed, series_seed
         )
-        out = pdf[[*keys, order]].copy()
+        out = pdf[[*keys, *carried]].copy()
+        out["_group"] = group
         out["_score"] = scores
         out["_credit"] = list(credit)
         return out
 
-    # One task per (series, tree group): an explicit range partitioning keeps adaptive execution
-    # from merging these small but compute-heavy groups into one task.
-    placed = spread.repartitionByRange(group_count, "_series", "_group")
-    scored = placed.groupBy(*keys, "_series", "_group").applyInPandas(score_group, out_schema)
-    totals = scored.groupBy(*keys, order).agg(
+    # One task per tree group: each group gets a label that Spark's hash partitioning sends to its
+    # own partition, and the explicit partition count keeps adaptive execution from merging these
+    # small but compute-heavy groups into one task.
+    slots = partition_labels(rows.sparkSession, group_count)
+    slot = F.element_at(F.array(*[F.lit(v).cast("bigint") for v in slots]), F.col("_group") + 1)
+    placed = spread.withColumn("_slot", slot).repartition(group_count, "_slot")
+    scored = placed.groupBy(*keys, "_series", "_group", "_slot").applyInPandas(score_group, out_schema)
+    # Every group returns every row with the measures carried through, so the mean over trees is a
+    # plain aggregation and the input need not be joined back (or computed twice).
+    others = [c for c in carried if c != order]
+    return scored.groupBy(*keys, order).agg(
+        *[F.first(c).alias(c) for c in others],
         (F.sum("_score") / F.lit(trees)).alias("anomaly_score"),
         F.array(*[(F.sum(F.col("_credit")[j]) / F.lit(trees)) for j in range(n_measures)]).alias("attribution"),
+    ).select(*keys, *carried, "anomaly_score", "attribution")
+
+
+def partition_labels(spark, partitions: int) -> list[int]:
+    """For each partition j, the smallest integer label that hash partitioning into `partitions`
+    sends to j (a lookup of `partitions` numbers computed by Spark itself)."""
+    candidates = spark.range(0, 64 * partitions).select(
+        "id", F.pmod(F.hash("id"), F.lit(partitions)).alias("p")
     )
-    return rows.join(totals, on=[*keys, order], how="left")
+    found = {r["p"]: r["label"] for r in candidates.groupBy("p").agg(F.min("id").alias("label")).collect()}
+    return [int(found[j]) for j in range(partitions)]
 
 
 def explanation(attribution_col: str = "attribution", cols: Sequence[str] = MEASURES) -> F.Column:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators import anomaly as A
-from eventlake.plans.trip_reports import trip_statistics
+from eventlake.plans.trip_reports import statistics_unordered
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stats = trip_statistics(spark, tables_dir)
+    stats = statistics_unordered(spark, tables_dir)
     return A.anomaly_scores(stats, A.MEASURES, "window_start")
 
 

@@ -20,10 +20,16 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trip_records")
 
 
-def trip_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips, passengers and exact fares per 2-second arrival window, by the streaming SQL rule."""
+def statistics_unordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, passengers and exact fares per 2-second arrival window, in no particular order."""
     cleaned = trips.clean_trips(_records(spark, tables_dir), keep=["arrival_ts"])
-    return windows.trip_statistics(cleaned, "2 seconds").orderBy("window_start")
+    return windows.trip_statistics(cleaned, "2 seconds")
+
+
+def trip_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, passengers and exact fares per 2-second arrival window, by the streaming SQL rule,
+    in window order."""
+    return statistics_unordered(spark, tables_dir).orderBy("window_start")
 
 
 def clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +145,7 @@ def approx_hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_statistics_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each statistics row joined with the 23 rows before it into a 72-value point."""
-    stats = trip_statistics(spark, tables_dir)
+    stats = statistics_unordered(spark, tables_dir)
     return shingle(stats, ["trip_count", "passenger_count", "total_amount"], 24).select("window_start", "shingle")
 
 
