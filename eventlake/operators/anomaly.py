@@ -15,8 +15,10 @@ number, so scores do not depend on partitioning, retries or batch boundaries.
 
 from __future__ import annotations
 
+import collections
 import heapq
 import math
+import pickle
 from collections.abc import Sequence
 
 import numpy as np
@@ -264,37 +266,49 @@ class ForestGroup:
 _ROUTE_DRAW = 1
 
 
-def _score_series(
-    points: list,
-    trees: Sequence[int],
-    n_measures: int,
-    sample: int,
-    decay: float,
-    warmup: int,
-    seed: int,
-    series_seed: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Sum of scores and of per-measure attributions over `trees` for every row of one series."""
-    n = len(points)
-    scores = np.zeros(n)
-    credit = np.zeros((n, n_measures))
-    dims = next((len(p) for p in points if p is not None), 0)
-    if dims == 0:
-        return scores, credit
-    group = ForestGroup(trees, dims, sample, seed, series_seed)
-    everyone = np.arange(len(trees))
-    for i, raw in enumerate(points):
-        if raw is None:
-            continue
+class ForestScorer:
+    """Scores one series row by row with a group of trees; picklable, so it can live in stream state.
+
+    `push` takes the measures of the next row, keeps the last `shingle` rows, and scores the row
+    once a full shingle exists. Rows are numbered from 0 in series order; the numbering, the seed
+    and the tree numbers fix every random draw.
+    """
+
+    def __init__(self, trees: Sequence[int], n_measures: int, shingle_size: int, sample: int, decay: float,
+                 warmup: int, seed: int, series_seed: int) -> None:
+        self.trees = list(trees)
+        self.n_measures, self.shingle_size = n_measures, shingle_size
+        self.sample, self.decay, self.warmup = sample, decay, warmup
+        self.seed, self.series_seed = seed, series_seed
+        self.group: ForestGroup | None = None
+        self.recent: collections.deque = collections.deque(maxlen=shingle_size)
+        self.next_row = 0
+
+    def push(self, measures: Sequence[float | None]) -> tuple[float, np.ndarray]:
+        """Score the next row from its measures; zero until a full shingle exists."""
+        self.recent.append([np.nan if m is None else float(m) for m in measures])
+        row = self.next_row
+        self.next_row += 1
+        if len(self.recent) < self.shingle_size:
+            return 0.0, np.zeros(self.n_measures)
+        return self.score_point(row, np.concatenate([np.asarray(r, dtype=float) for r in self.recent]))
+
+    def score_point(self, i: int, raw: np.ndarray) -> tuple[float, np.ndarray]:
+        """Score row `i` with shingled point `raw`, then update the trees' samples."""
+        credit = np.zeros(self.n_measures)
         point = np.nan_to_num(np.asarray(raw, dtype=float))
-        priority = np.log(np.maximum(_uniforms(group.keys, i, 1)[:, 0], 1e-300)) * math.exp(-i / decay)
+        if self.group is None:
+            self.group = ForestGroup(self.trees, len(point), self.sample, self.seed, self.series_seed)
+        group = self.group
+        everyone = np.arange(len(self.trees))
+        priority = np.log(np.maximum(_uniforms(group.keys, i, 1)[:, 0], 1e-300)) * math.exp(-i / self.decay)
         # Decide sample membership first; an evicted point leaves its tree before the new one is
         # routed, scored and (when kept) inserted.
-        keep = np.zeros(len(trees), dtype=bool)
-        for t in range(len(trees)):
+        keep = np.zeros(len(self.trees), dtype=bool)
+        for t in range(len(self.trees)):
             reservoir = group.reservoir[t]
             p_t = float(priority[t])
-            if len(reservoir) < sample:
+            if len(reservoir) < self.sample:
                 heapq.heappush(reservoir, (p_t, i))
                 keep[t] = True
             elif p_t > reservoir[0][0]:
@@ -303,15 +317,98 @@ def _score_series(
                 keep[t] = True
         sep_node, sep_dim, sep_cut, path, depth = group.route(point, i, everyone, _ROUTE_DRAW)
         rooted = sep_node >= 0
-        if i >= warmup and rooted.any():
+        score = 0.0
+        if i >= self.warmup and rooted.any():
             value, credited = group.displacement(everyone[rooted], sep_node[rooted], sep_dim[rooted], path[rooted], depth[rooted])
-            scores[i] = value.sum()
-            np.add.at(credit[i], credited[credited >= 0] % n_measures, value[credited >= 0])
+            score = float(value.sum())
+            np.add.at(credit, credited[credited >= 0] % self.n_measures, value[credited >= 0])
         for t in np.nonzero(keep)[0]:
             group.insert(int(t), i, point, int(sep_node[t]), int(sep_dim[t]), float(sep_cut[t]), path[t, : depth[t]])
+        return score, credit
+
+
+def _score_series(
+    points: list,
+    trees: Sequence[int],
+    n_measures: int,
+    sample: int,
+    decay: float,
+    warmup: int,
+    seed: int,
+    series_seed: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of scores and of per-measure attributions over `trees` for every row of one series."""
+    n = len(points)
+    scores = np.zeros(n)
+    credit = np.zeros((n, n_measures))
+    scorer = ForestScorer(trees, n_measures, 0, sample, decay, warmup, seed, series_seed)
+    for i, raw in enumerate(points):
+        if raw is not None:
+            scores[i], credit[i] = scorer.score_point(i, np.asarray(raw, dtype=float))
     return scores, credit
 
 
+def stateful_scores(
+    stats: DataFrame,
+    cols: Sequence[str] = MEASURES,
+    order: str = "window_start",
+    trees: int = DEFAULT_TREES,
+    sample: int = DEFAULT_SAMPLE,
+    decay: int = DEFAULT_DECAY,
+    shingle_size: int = DEFAULT_SHINGLE,
+    warmup: int = DEFAULT_WARMUP,
+    seed: int = 7,
+    tree_groups: int = 8,
+) -> DataFrame:
+    """Per-tree-group partial scores of a stream of statistics rows, keeping each group's trees in
+    streaming state (``applyInPandasWithState``) so every row is scored once, as in the batch job.
+
+    Rows must arrive in `order` (a statistics stream emits each window once, in order). The output
+    holds, per row and tree group, the row, ``_score`` and ``_credit``; summing over groups and
+    dividing by `trees` gives ``anomaly_score`` and ``attribution`` (see ``combine_partial_scores``).
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    group_count = max(1, min(tree_groups, trees))
+    per_group = [list(range(g, trees, group_count)) for g in range(group_count)]
+    spread = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(group_count - 1))).alias("_group"))
+    row_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stats.select(order, *cols).schema.fields)
+    out_schema = f"{row_schema}, _group int, _score double, _credit array<double>"
+
+    def step(key, frames, state):
+        group = int(key[0])
+        if state.exists:
+            scorer = pickle.loads(state.get[0])
+        else:
+            scorer = ForestScorer(per_group[group], len(cols), shingle_size, sample, float(decay), warmup, seed, 0)
+        batch = pd.concat(list(frames), ignore_index=True).sort_values(order)
+        scores, credits = [], []
+        for measures in batch[list(cols)].itertuples(index=False, name=None):
+            value, credit = scorer.push([None if pd.isna(m) else m for m in measures])
+            scores.append(value)
+            credits.append(list(credit))
+        state.update((pickle.dumps(scorer),))
+        out = batch[[order, *cols]].copy()
+        out["_group"] = group
+        out["_score"] = scores
+        out["_credit"] = credits
+        yield out
+
+    return spread.groupBy("_group").applyInPandasWithState(
+        step, out_schema, "forest binary", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def combine_partial_scores(partial: DataFrame, cols: Sequence[str] = MEASURES, order: str = "window_start",
+                           trees: int = DEFAULT_TREES) -> DataFrame:
+    """Mean over trees of per-group partial scores and attributions, one row per `order` value."""
+    return partial.groupBy(order).agg(
+        *[F.first(c).alias(c) for c in cols],
+        (F.sum("_score") / F.lit(trees)).alias("anomaly_score"),
+        F.array(*[(F.sum(F.col("_credit")[j]) / F.lit(trees)) for j in range(len(cols))]).alias("attribution"),
+    )
+
+
 def anomaly_scores(
     rows: DataFrame,
     cols: Sequence[str] = MEASURES,

@@ -216,30 +216,26 @@ def start_deliver(
 
 
 def start_trip_anomalies(
-    spark: SparkSession, statistics: DataFrame, history: str, output: str, checkpoint: str, trigger: dict, **forest
+    spark: SparkSession, statistics: DataFrame, output: str, checkpoint: str, trigger: dict, **forest
 ):
-    """Score newly stored statistics rows with the forest, explain and rank them per batch.
+    """Score stored statistics rows as they arrive, keeping the forest in streaming state.
 
-    Each micro-batch scores its rows after the stored history (`history`, the statistics table),
-    so a row's score depends only on the rows before it, as in the batch job. Scores are written
-    once per batch, ordered within each second by falling score.
+    Each tree group's trees and recent rows live in the state of one key, so a row is scored once
+    and a restart resumes from the checkpointed forest. Each micro-batch's scores are averaged over
+    trees, explained, tagged '60min', ordered within each second by falling score, and written once.
     """
+    partial = A.stateful_scores(statistics, A.MEASURES, "window_start", **forest)
+    trees = forest.get("trees", A.DEFAULT_TREES)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        new_starts = batch.select("window_start")
-        upto = batch.agg(F.max("window_start")).first()[0]
-        if upto is None:
-            return
-        series = spark.read.parquet(history).where(F.col("window_start") <= F.lit(upto))
-        scored = A.anomaly_scores(series, A.MEASURES, "window_start", **forest)
-        fresh = scored.join(new_starts, "window_start", "left_semi").withColumn(
-            "anomaly_explanation", A.explanation()
-        ).withColumn("resolution", F.lit(A.RESOLUTION))
-        fresh.orderBy(F.date_trunc("second", "window_start"), F.desc("anomaly_score")).drop("attribution").write.mode(
+        scored = A.combine_partial_scores(batch, A.MEASURES, "window_start", trees)
+        out = scored.withColumn("anomaly_explanation", A.explanation()).withColumn("resolution", F.lit(A.RESOLUTION))
+        out.orderBy(F.date_trunc("second", "window_start"), F.desc("anomaly_score")).drop("attribution").write.mode(
             "append"
         ).parquet(output)
 
     return start_query(
-        statistics, f"trip_anomalies_{os.path.basename(checkpoint)}", checkpoint, trigger,
+        partial, f"trip_anomalies_{os.path.basename(checkpoint)}", checkpoint, trigger,
         foreach_batch=once_per_batch(_cp(checkpoint, "_written"), write),
     )
 
