@@ -126,6 +126,16 @@ def start_ticker_min(
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def start_ticker_min_to_files(
+    spark: SparkSession, records: DataFrame, path: str, checkpoint: str, trigger: dict, lateness: str = "40 seconds"
+):
+    """Sliding 10-second minimum per ticker as lines of text files ("<ticker>: min - <min>")."""
+    ticks = TK.parse_ticks(records.withWatermark("arrival_ts", lateness))
+    lines = TK.ticker_min_file_lines(ticks, keep_all=True).select(F.col("line").alias("value"))
+    return start_query(lines, f"ticker_min_to_files_{os.path.basename(checkpoint)}", checkpoint, trigger,
+                       path=path, format="text")
+
+
 def start_ticker_max_to_log(
     spark: SparkSession,
     records: DataFrame,
@@ -198,16 +208,32 @@ def start_traffic(
 
 
 def start_deliver(
-    spark: SparkSession, batches: DataFrame, faults: DataFrame, output: str, checkpoint: str, trigger: dict
+    spark: SparkSession,
+    batches: DataFrame,
+    answers: DataFrame | None,
+    output: str,
+    checkpoint: str,
+    trigger: dict,
+    client_factory=D.TableClient,
+    sleep=None,
+    fail_on_failed: bool = False,
 ):
-    """Run the delivery handler over arriving batches; every batch row is reported once.
+    """Run the delivery handler over arriving batches through an injected client; report once.
 
-    `faults` stands in for the delivery service: its rows are the service's failure answers. A
-    batch interrupted by a stop is processed again in full at restart and written once.
+    `client_factory(answers_for_batch)` builds the service client on the executor and `sleep` is
+    called with each backoff wait; `answers` (recorded failures) may stand in for the service. A
+    batch interrupted by a stop is processed again in full at restart and written once. With
+    `fail_on_failed`, a micro-batch holding a 'failed' record raises after writing, so the stream
+    stops and the batch is delivered again on restart.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        outcomes = D.delivery_outcomes(batch, faults).select(*D.OUTCOME_COLUMNS)
-        outcomes.write.mode("append").parquet(output)
+        outcomes = D.deliver_with_client(batch, client_factory, sleep, answers=answers).persist()
+        try:
+            outcomes.write.mode("append").parquet(output)
+            if fail_on_failed and outcomes.where(F.col("outcome") == "failed").limit(1).count():
+                raise RuntimeError(f"micro-batch {batch_id} has records that failed delivery")
+        finally:
+            outcomes.unpersist()
 
     return start_query(
         batches, f"deliver_{os.path.basename(checkpoint)}", checkpoint, trigger,

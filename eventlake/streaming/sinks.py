@@ -91,3 +91,8 @@ def drop_expired_log_days(spark: SparkSession, table: str, as_of_day: str, days:
         cutoff = spark.range(1).select(F.date_sub(F.lit(as_of_day).cast("date"), days).cast("string")).first()[0]
         if day < cutoff:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (day='{day}')")
+
+
+def write_lines(df: DataFrame, path: str, line_col: str = "line", mode: str = "append") -> None:
+    """Write one text line per row; the text writer ends each line with exactly one newline."""
+    df.select(F.col(line_col).alias("value")).write.mode(mode).text(path)
