@@ -197,3 +197,18 @@ WITH stored AS (SELECT DISTINCT seq, arrival_ts, data FROM trip_records WHERE sh
 numbered AS (SELECT *, (row_number() OVER (ORDER BY seq) - 1)::BIGINT AS position FROM stored)
 SELECT seq, position // 25 AS batch_no, position, arrival_ts, data FROM numbered
 """
+
+
+def landing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival hour: records landed, dropped and sent to the error output, and all records.
+
+    The three outcomes add up to the records of the hour, which is the landing job's own check.
+    """
+    records = _records(spark, tables_dir).select("arrival_ts", "data")
+    classified = trips.classify_for_landing(records)
+    return classified.groupBy("year", "month", "day", "hour").agg(
+        F.count_if(F.col("outcome") == "landed").alias("landed"),
+        F.count_if(F.col("outcome") == "dropped").alias("dropped"),
+        F.count_if(F.col("outcome") == "error").alias("errors"),
+        F.count(F.lit(1)).alias("records"),
+    )
