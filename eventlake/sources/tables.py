@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from eventlake.session import configure
 
@@ -25,9 +26,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
     return spread_small_scan(df) if spread else df
 
 
+# Column types cheap to hash when spreading a scan.
+_CHEAP = (T.NumericType, T.StringType, T.TimestampType, T.DateType, T.BooleanType)
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Repartition a scan that has fewer partitions than the default parallelism."""
+    """Repartition a scan that has fewer partitions than the default parallelism.
+
+    Rows are hash-partitioned on the table's scalar columns (deterministic, and cheaper than a
+    round-robin repartition, which sorts each input partition first).
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    keys = [f.name for f in df.schema.fields if isinstance(f.dataType, _CHEAP)]
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
