@@ -102,8 +102,10 @@ class ForestGroup:
         self.sample, self.seed, self.series = sample, seed, series
         self.lo = np.zeros((t, n, dims))
         self.hi = np.zeros((t, n, dims))
-        self.left = np.full((t, n), -1, dtype=np.int64)
-        self.right = np.full((t, n), -1, dtype=np.int64)
+        self.child = np.full((t, n, 2), -1, dtype=np.int64)
+        self.left = self.child[:, :, 0]
+        self.right = self.child[:, :, 1]
+        self._rows = np.arange(t)
         self.parent = np.full((t, n), -1, dtype=np.int64)
         self.dim = np.zeros((t, n), dtype=np.int64)
         self.cut = np.zeros((t, n))
@@ -134,50 +136,62 @@ class ForestGroup:
             lo = self.lo[t, nodes]
             hi = self.hi[t, nodes]
             ulo = np.minimum(lo, point)
-            span = np.maximum(hi, point) - ulo
+            span = np.maximum(hi, point)
+            span -= ulo
             cumulative = np.cumsum(span, axis=1)
             total = cumulative[:, -1]
             r = draws[pos, level] * total
             dim = np.argmax(cumulative > r[:, None], axis=1)
-            rows = np.arange(pos.size)
+            rows = self._rows[: pos.size]
             cut = ulo[rows, dim] + r - (cumulative[rows, dim] - span[rows, dim])
-            same = total == 0.0
-            separated = same | (cut < lo[rows, dim]) | (cut >= hi[rows, dim])
-            done = pos[separated]
-            sep_node[done] = nodes[separated]
-            sep_dim[done] = np.where(same[separated], -1, dim[separated])
-            sep_cut[done] = cut[separated]
-            go = ~separated
-            pos, nodes, t = pos[go], nodes[go], t[go]
+            separated = (total == 0.0) | (cut < lo[rows, dim]) | (cut >= hi[rows, dim])
+            if separated.any():
+                done = pos[separated]
+                sep_node[done] = nodes[separated]
+                sep_dim[done] = np.where(total[separated] == 0.0, -1, dim[separated])
+                sep_cut[done] = cut[separated]
+                go = ~separated
+                pos, nodes, t = pos[go], nodes[go], t[go]
             if pos.size:
                 if path.shape[1] <= level:
                     path = np.concatenate([path, np.full_like(path, -1)], axis=1)
-                path[pos, depth[pos]] = nodes
+                path[pos, level] = nodes
                 depth[pos] += 1
-                left = point[self.dim[t, nodes]] <= self.cut[t, nodes]
-                cur[pos] = np.where(left, self.left[t, nodes], self.right[t, nodes])
+                right = point[self.dim[t, nodes]] > self.cut[t, nodes]
+                cur[pos] = self.child[t, nodes, right.view(np.int8)]
             level += 1
         return sep_node, sep_dim, sep_cut, path, depth
 
     def displacement(self, trees, sep_node, sep_dim, path, depth) -> tuple[np.ndarray, np.ndarray]:
-        """Collusive displacement of a routed point in each tree, and the dim credited with it."""
+        """Collusive displacement of a routed point in each tree, and the dim credited with it.
+
+        At the new leaf the displacement is the size of the subtree it splits off; at each branch
+        above, the sibling's size over the size of the side holding the point. Ties go to the
+        deepest level.
+        """
         t = trees
         node_count = self.count[t, sep_node]
-        best = np.where(sep_dim >= 0, node_count.astype(float), 0.0)
-        best_dim = sep_dim.copy()
-        child = sep_node.copy()
-        size = node_count + 1
-        for level in range(int(depth.max(initial=0)) - 1, -1, -1):
-            active = level < depth
-            parent = np.where(active, path[:, level], 0)
-            left = self.left[t, parent]
-            sibling = np.where(left == child, self.right[t, parent], left)
-            ratio = self.count[t, sibling] / size
-            better = active & (ratio > best)
-            best = np.where(better, ratio, best)
-            best_dim = np.where(better, self.dim[t, parent], best_dim)
-            child = np.where(active, parent, child)
-            size = np.where(active, self.count[t, parent] + 1, size)
+        bottom = np.where(sep_dim >= 0, node_count.astype(float), 0.0)
+        levels = int(depth.max(initial=0))
+        if levels == 0:
+            return bottom, sep_dim.copy()
+        parents = path[:, :levels]
+        active = np.arange(levels)[None, :] < depth[:, None]
+        safe = np.where(active, parents, 0)
+        # The side of each branch that holds the point: the next node on the path, or the node
+        # the point separated from at the bottom.
+        below = np.concatenate([safe[:, 1:], np.zeros((len(t), 1), dtype=safe.dtype)], axis=1)
+        last = depth - 1
+        below[np.arange(len(t)), np.maximum(last, 0)] = sep_node
+        tt = t[:, None]
+        left = self.left[tt, safe]
+        sibling = np.where(left == below, self.right[tt, safe], left)
+        ratio = np.where(active, self.count[tt, sibling] / (self.count[tt, below] + 1), -1.0)
+        deepest = levels - 1 - np.argmax(ratio[:, ::-1], axis=1)
+        top = ratio[np.arange(len(t)), deepest]
+        upper = top > bottom
+        best = np.where(upper, top, bottom)
+        best_dim = np.where(upper, self.dim[t, safe[np.arange(len(t)), deepest]], sep_dim)
         return best, best_dim
 
     def _alloc(self, t: int) -> int:
