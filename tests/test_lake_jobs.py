@@ -92,3 +92,29 @@ def test_load_partitions_totals(spark, sf001):
     assert counts.agg(F.sum("row_count")).first()[0] == landed.count()
     assert all(len(r.month) == 2 and len(r.hour) == 2 for r in counts.collect())
     assert set(PARTITION_COLUMNS) <= set(counts.columns)
+
+
+def test_upsert_matches_brute_force(spark, data_root):
+    import pyarrow.parquet as pq
+
+    import brute_force as B
+
+    tables = f"{data_root}/sf0.01"
+    columns = ["trip_id", "total_amount", "year", "month", "day", "hour"]
+    result = collections.Counter(tuple(r) for r in lake_reports.upsert_trips(spark, tables).select(*columns).collect())
+    latest = {}
+    for row in pq.read_table(f"{tables}/trip_records.parquet").to_pylist():
+        if B.land_outcome(row["data"])[0] != "landed":
+            continue
+        values = B.convert(row["data"])
+        if values["trip_id"] is None:
+            continue
+        key = (row["arrival_ts"], row["seq"])
+        if values["trip_id"] not in latest or key > latest[values["trip_id"]][0]:
+            ts = row["arrival_ts"]
+            latest[values["trip_id"]] = (key, (values["trip_id"], values["total_amount"], f"{ts:%Y}", f"{ts:%m}", f"{ts:%d}", f"{ts:%H}"))
+    want = collections.Counter(v for _, v in latest.values())
+    for r in pq.read_table(f"{tables}/landed_trips.parquet").to_pylist():
+        if r["trip_id"] is None or r["trip_id"] not in latest:
+            want[tuple(r[c] for c in columns)] += 1
+    assert result == want
