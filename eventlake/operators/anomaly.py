@@ -103,8 +103,6 @@ class ForestGroup:
         self.lo = np.zeros((t, n, dims))
         self.hi = np.zeros((t, n, dims))
         self.child = np.full((t, n, 2), -1, dtype=np.int64)
-        self.left = self.child[:, :, 0]
-        self.right = self.child[:, :, 1]
         self._rows = np.arange(t)
         self.parent = np.full((t, n), -1, dtype=np.int64)
         self.dim = np.zeros((t, n), dtype=np.int64)
@@ -116,6 +114,15 @@ class ForestGroup:
         self.reservoir: list[list] = [[] for _ in range(t)]
         self.max_depth = n
 
+    @property
+    def left(self) -> np.ndarray:
+        """Left children, a view of `child` (kept a view across pickling)."""
+        return self.child[:, :, 0]
+
+    @property
+    def right(self) -> np.ndarray:
+        return self.child[:, :, 1]
+
     def route(self, point: np.ndarray, row: int, trees: np.ndarray, first_draw: int):
         """Draw cuts for `point` in `trees`: (separating node, cut dim or -1, cut, path, depth)."""
         count = len(trees)

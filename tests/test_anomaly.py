@@ -53,3 +53,18 @@ def test_shingle_skips_nothing_and_starts_null(spark):
     assert all(r.shingle is None for r in rows[:23])
     assert len(rows[23].shingle) == 72
     assert rows[24].shingle[:3] == [float(rows[1].trip_count), float(rows[1].passenger_count), rows[1].total_amount]
+
+
+def test_scorer_survives_pickling():
+    import pickle
+
+    rows = series(n=150)
+    measures = [(r[1], r[2], r[3]) for r in rows]
+    whole = A.ForestScorer(list(range(6)), 3, 24, 32, 1e5, 30, 7, 0)
+    expected = [whole.push(m)[0] for m in measures]
+    resumed = A.ForestScorer(list(range(6)), 3, 24, 32, 1e5, 30, 7, 0)
+    got = []
+    for start in range(0, len(measures), 40):
+        resumed = pickle.loads(pickle.dumps(resumed))
+        got += [resumed.push(m)[0] for m in measures[start:start + 40]]
+    assert np.allclose(got, expected)
