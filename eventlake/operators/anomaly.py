@@ -45,14 +45,34 @@ def shingle(
     """Add ``shingle``: the `cols` of the row and the `size`-1 rows before it, oldest first.
 
     Rows before the first full shingle get null. Preceding rows are earlier rows of the same
-    series, so missing windows are skipped, not filled. The series is ordered in one window per key;
-    a series holds one row per time window, so its length is bounded by the time span, not the data
-    volume.
+    series, so missing windows are skipped, not filled. Also adds ``_idx``, the row's 0-based
+    number in its series.
+
+    Rows are numbered in parallel (range partitioning plus per-partition offsets); each row is then
+    sent to itself and the `size`-1 rows after it, and every row gathers what it received, so no
+    step holds the whole series in one task.
     """
-    frame = Window.partitionBy(*keys).orderBy(order).rowsBetween(-(size - 1), 0)
-    points = F.collect_list(F.array(*[F.col(c).cast("double") for c in cols])).over(frame)
-    filled = F.count(F.lit(1)).over(frame)
-    return rows.withColumn("shingle", F.when(filled == size, F.flatten(points)))
+    from eventlake.operators.streams import ordered_positions
+
+    keys = list(keys)
+    if keys:
+        frame = Window.partitionBy(*keys).orderBy(order)
+        numbered = rows.withColumn("_idx", (F.row_number().over(frame) - 1).cast("bigint"))
+    else:
+        numbered = ordered_positions(rows, order).withColumnRenamed("position", "_idx")
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    sent = numbered.select(
+        *keys, "_idx", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("_lag"), values.alias("_values")
+    ).select(*keys, (F.col("_idx") + F.col("_lag")).alias("_target"), "_lag", "_values")
+    gathered = sent.groupBy(*keys, "_target").agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("_lag")).alias("_age"), "_values"))).alias("_parts")
+    )
+    points = gathered.select(
+        *keys,
+        F.col("_target").alias("_idx"),
+        F.when(F.size("_parts") == size, F.flatten(F.transform("_parts", lambda p: p["_values"]))).alias("shingle"),
+    )
+    return numbered.join(points, [*keys, "_idx"], "left")
 
 
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -456,7 +476,7 @@ def anomaly_scores(
         order,
         *[c for c in rows.columns if c not in keys and c != order],
         series_key.alias("_series"),
-        (F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1).alias("_idx"),
+        "_idx",
         "shingle",
     )
     if tree_groups is None:

@@ -7,6 +7,7 @@ pre-counted in each task before the shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,12 +102,17 @@ def ordered_positions(df: DataFrame, order: str | list[str], partitions: int | N
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [order] if isinstance(order, str) else list(order)
     # Range bounds come from sampling, so the partition of a row is fixed once by checkpointing
-    # (to the shared checkpoint folder) before counts and local numbers are derived from it.
-    ranged = (
-        df.repartitionByRange(partitions, *order_cols)
+    # (to the shared checkpoint folder) before counts and local numbers are derived from it. The
+    # input is persisted first so that sampling and checkpointing do not recompute it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    placed = (
+        source.repartitionByRange(partitions, *order_cols)
         .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    ranged = placed.checkpoint(eager=True)
+    placed.unpersist()
+    source.unpersist()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols)) - 1
     )

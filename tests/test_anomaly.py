@@ -68,3 +68,18 @@ def test_scorer_survives_pickling():
         resumed = pickle.loads(pickle.dumps(resumed))
         got += [resumed.push(m)[0] for m in measures[start:start + 40]]
     assert np.allclose(got, expected)
+
+
+def test_shingle_matches_a_window_over_the_series(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = series(n=120)
+    rows[7] = (rows[7][0], rows[7][1], None, None)
+    df = spark.createDataFrame(rows, SCHEMA)
+    frame = Window.orderBy("window_start").rowsBetween(-23, 0)
+    points = F.collect_list(F.array(*[F.col(c).cast("double") for c in A.MEASURES])).over(frame)
+    expected = df.withColumn("shingle", F.when(F.count(F.lit(1)).over(frame) == 24, F.flatten(points)))
+    want = {r.window_start: r.shingle for r in expected.collect()}
+    got = {r.window_start: r.shingle for r in A.shingle(df, A.MEASURES, 24).collect()}
+    assert got == want
