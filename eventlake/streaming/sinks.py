@@ -96,3 +96,33 @@ def drop_expired_log_days(spark: SparkSession, table: str, as_of_day: str, days:
 def write_lines(df: DataFrame, path: str, line_col: str = "line", mode: str = "append") -> None:
     """Write one text line per row; the text writer ends each line with exactly one newline."""
     df.select(F.col(line_col).alias("value")).write.mode(mode).text(path)
+
+
+class LineFileWriter:
+    """A row-at-a-time sink for ``writeStream.foreach``, with set-up, per-row and close hooks.
+
+    Each task writes the rows of one epoch to one file, ``epoch=<id>/part-<partition>.txt`` under
+    `folder` (a folder every executor can reach), one line per row from `column`. Rows are
+    buffered per task and written on close, so a replayed epoch writes the same file again
+    instead of adding to it.
+    """
+
+    def __init__(self, folder: str, column: str = "message") -> None:
+        self.folder = plain_local(folder)
+        self.column = column
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        self.path = os.path.join(self.folder, f"epoch={epoch_id}", f"part-{partition_id:05d}.txt")
+        self.lines: list[str] = []
+        return True
+
+    def process(self, row) -> None:
+        value = row[self.column]
+        self.lines.append(value if value.endswith("\n") else value + "\n")
+
+    def close(self, error) -> None:
+        if error is not None or not self.lines:
+            return
+        os.makedirs(os.path.dirname(self.path), exist_ok=True)
+        with open(self.path, "w", encoding="utf-8") as f:
+            f.writelines(self.lines)
