@@ -107,7 +107,7 @@ def decode_trips(records: DataFrame, data_col: str = "data") -> DataFrame:
         zero_cols.append(F.coalesce(is_zero, F.lit(False)).alias(f"_z_{name}"))
     type_text = F.when(F.col("_k_type") == "string", P.as_string(F.col("_v_type"))).alias("_type_text")
     decoded = kinds.select("*", *typed_cols, *zero_cols, type_text).drop(
-        "_doc", *[f"_v_{name}" for name in DECLARED_FIELDS]
+        "_doc", "_text", *[f"_v_{name}" for name in DECLARED_FIELDS]
     )
     return _barrier(decoded)
 
