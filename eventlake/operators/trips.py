@@ -52,10 +52,16 @@ def _barrier(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def parse_payloads(records: DataFrame, data_col: str = "data") -> DataFrame:
-    """Add ``_text`` (UTF-8 text or null), ``_doc`` (the single JSON value) and ``_is_object``."""
+def parse_payloads(records: DataFrame, data_col: str = "data", keep_data: bool = True) -> DataFrame:
+    """Add ``_text`` (UTF-8 text or null), ``_doc`` (the single JSON value) and ``_is_object``.
+
+    With `keep_data` false the raw payload column is dropped once parsed, so later stages do not
+    carry it.
+    """
     with_text = records.withColumn("_text", P.payload_text(F.col(data_col)))
     with_doc = with_text.withColumn("_doc", P.single_json_value(F.col("_text")))
+    if not keep_data:
+        with_doc = with_doc.drop(data_col)
     is_object = F.col("_doc").isNotNull() & (P.leading_char(F.col("_text")) == "{")
     return _barrier(with_doc).withColumn("_is_object", is_object)
 
@@ -79,14 +85,14 @@ def _typed(name: str, spark_type: str, value: Column, kind: Column) -> tuple[Col
     return typed, fits
 
 
-def decode_trips(records: DataFrame, data_col: str = "data") -> DataFrame:
+def decode_trips(records: DataFrame, data_col: str = "data", keep_data: bool = True) -> DataFrame:
     """Parse trip payloads once and add, per declared field, its kind, typed value and fit flag.
 
     Added columns: ``_is_object``; ``_k_<field>`` (kind or null when absent); ``_t_<field>`` (typed
     value, null when absent, null or not of its kind); ``_ok_<field>``; ``_type_text`` (the type when
     it is a string); ``_type_ok``; and the zero tests the handler uses, ``_z_<coordinate>``.
     """
-    parsed = parse_payloads(records, data_col)
+    parsed = parse_payloads(records, data_col, keep_data)
     doc = F.col("_doc")
     fields = parsed.select(
         "*", *[P.field(doc, name).alias(f"_v_{name}") for name in DECLARED_FIELDS]
@@ -162,13 +168,14 @@ def trip_columns() -> list[Column]:
     return [F.col(f"_t_{name}").alias(name) for name in TRIP_COLUMN_NAMES]
 
 
-def classify_for_landing(records: DataFrame, time_col: str = "arrival_ts") -> DataFrame:
+def classify_for_landing(records: DataFrame, time_col: str = "arrival_ts", keep_data: bool = True) -> DataFrame:
     """Decide for every record whether it lands, is dropped, or is an error, and why.
 
     Adds ``outcome`` ('landed', 'dropped', 'error'), ``error_type`` and ``reason`` (null unless an
     error), the ten typed columns, and the zero-padded UTC hour partition strings of `time_col`.
+    With `keep_data` false the raw payload is not carried (enough for lake rows, not for errors).
     """
-    decided = handler_decision(decode_trips(records))
+    decided = handler_decision(decode_trips(records, keep_data=keep_data))
     ok = converts(decided)
     outcome = (
         F.when(F.col("decision") == "drop", "dropped")
@@ -184,7 +191,7 @@ def classify_for_landing(records: DataFrame, time_col: str = "arrival_ts") -> Da
         .when(reason == "bad_value", "format-conversion-failed")
     )
     return decided.select(
-        *[c for c in records.columns],
+        *[c for c in records.columns if c in decided.columns],
         outcome.alias("outcome"),
         error_type.alias("error_type"),
         reason.alias("reason"),
@@ -219,7 +226,7 @@ def clean_trips(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     `keep` names record columns to carry in front (default ``seq`` and ``arrival_ts``).
     """
     keep = ["seq", "arrival_ts"] if keep is None else keep
-    decoded = decode_trips(records.select(*keep, "data"))
+    decoded = decode_trips(records.select(*keep, "data"), keep_data=False)
     return decoded.where(sql_counted(decoded)).select(*keep, *trip_columns())
 
 
@@ -233,7 +240,7 @@ def conform(trips: DataFrame) -> DataFrame:
 
 def apply_schema(records: DataFrame) -> DataFrame:
     """Parse object payloads with the declared schema and list the fields that do not fit it."""
-    decoded = decode_trips(records.select("seq", "shard", "data")).where(F.col("_is_object"))
+    decoded = decode_trips(records.select("seq", "shard", "data"), keep_data=False).where(F.col("_is_object"))
     bad = F.array_compact(
         F.array(*[F.when(~F.col(f"_ok_{name}"), F.lit(name)) for name in sorted(DECLARED_FIELDS)])
     )
@@ -248,7 +255,7 @@ def apply_schema(records: DataFrame) -> DataFrame:
 
 def filter_rule_diff(records: DataFrame) -> DataFrame:
     """Records on which the handler's filter and the SQL filter disagree, with both decisions."""
-    decided = handler_decision(decode_trips(records.select("seq", "shard", "data")))
+    decided = handler_decision(decode_trips(records.select("seq", "shard", "data"), keep_data=False))
     counted = sql_counted(decided)
     return decided.select(
         "seq", "shard", F.col("decision").alias("handler_decision"), counted.alias("sql_counted")

@@ -84,8 +84,8 @@ def dedupe_landed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lake after merging newly landed trips from the trip stream by trip id."""
-    records = read_table(spark, tables_dir, "trip_records")
-    classified = classify_for_landing(records)
+    records = read_table(spark, tables_dir, "trip_records").select("seq", "arrival_ts", "data")
+    classified = classify_for_landing(records, keep_data=False)
     new_rows = ops.latest_per_trip(
         classified.where(classified["outcome"] == "landed").select("seq", "arrival_ts", *ops.LAKE_COLUMNS)
     )

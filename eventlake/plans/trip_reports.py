@@ -65,7 +65,7 @@ def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed lake rows of the records the handler keeps and that convert."""
     records = _records(spark, tables_dir).select("arrival_ts", "data")
-    return trips.land_rows(trips.classify_for_landing(records))
+    return trips.land_rows(trips.classify_for_landing(records, keep_data=False))
 
 
 def lake_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +205,7 @@ def landing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     The three outcomes add up to the records of the hour, which is the landing job's own check.
     """
     records = _records(spark, tables_dir).select("arrival_ts", "data")
-    classified = trips.classify_for_landing(records)
+    classified = trips.classify_for_landing(records, keep_data=False)
     return classified.groupBy("year", "month", "day", "hour").agg(
         F.count_if(F.col("outcome") == "landed").alias("landed"),
         F.count_if(F.col("outcome") == "dropped").alias("dropped"),
