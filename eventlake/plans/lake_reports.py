@@ -14,7 +14,7 @@ from eventlake.operators import approx, lake as ops
 from eventlake.operators.trips import classify_for_landing
 from eventlake.plans import maintenance
 from eventlake.plans.landing import LakeLayout, import_lake, land_batch
-from eventlake.session import new_work_dir
+from eventlake.session import checkpoint_root, new_work_dir
 from eventlake.sources import lake
 from eventlake.sources.tables import read_table, table_path
 
@@ -89,7 +89,10 @@ def upsert_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     new_rows = ops.latest_per_trip(
         classified.where(classified["outcome"] == "landed").select("seq", "arrival_ts", *ops.LAKE_COLUMNS)
     )
-    return ops.upsert(_landed(spark, tables_dir), new_rows)
+    # The new rows feed both the anti join and the union; checkpointing them (to the shared
+    # checkpoint folder) parses the stream once and cuts the lineage.
+    checkpoint_root(spark)
+    return ops.upsert(_landed(spark, tables_dir), new_rows.checkpoint(eager=True))
 
 
 def compact_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
