@@ -56,8 +56,8 @@ def band_hashes(shingles: np.ndarray) -> np.ndarray:
     """One hash per band over its minima; each minimum is taken under a universal hash function of its own."""
     minima = np.full(BANDS * ROWS, np.iinfo(np.uint32).max, dtype=np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    for begin in range(0, len(short), 2048):
-        np.minimum(minima, (short[None, begin : begin + 2048] * _FACTORS + _SHIFTS).min(axis=1), out=minima)
+    for begin in range(0, len(short), 256):  # the products stay in the processor's cache
+        np.minimum(minima, (short[None, begin : begin + 256] * _FACTORS + _SHIFTS).min(axis=1), out=minima)
     hashes = np.arange(1, BANDS + 1, dtype=np.uint64)
     for row in minima.reshape(BANDS, ROWS).T:
         hashes = mixed(hashes ^ row.astype(np.uint64)) + np.uint64(1)
@@ -159,8 +159,10 @@ def _links_outside_pivots(members: DataFrame, pivots: DataFrame, labels: DataFra
             F.count(F.lit(1)).alias("size"),
             F.min("label").alias("least"),
             F.max("label").alias("most"),
+            F.bit_xor(F.xxhash64("node")).alias("members"),
         )
         .where("outsiders > 0 and least <> most")
+        .dropDuplicates(["members", "size"])  # several bands often bring the same classes together
         .select("bucket", F.ceil(F.col("outsiders") / _FEW).alias("rows"), F.ceil(F.col("size") / _MANY).alias("columns")),
         "open-buckets",
     )
