@@ -12,9 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's JSON reader stops after the first complete value and ignores what follows, so the text is
-# parsed inside an array that ends with this mark. The mark comes back as the second element only
-# when the text held exactly one value; a text that contains the mark itself is rejected.
-_END_MARK = "eventlake/end-of-payload"
+# parsed inside an array that ends with a mark made of the text's own hash, which no text can hold. The
+# mark comes back as the second element only when the text held exactly one value.
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -34,11 +33,9 @@ def single_json_value(text: Column) -> Column:
     White space around the value is allowed (RFC 8259). Two concatenated values, trailing words,
     truncated text and blank text give null.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    one_value = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK)) & (
-        F.instr(text, _END_MARK) == 0
-    )
-    return F.when(one_value, F.variant_get(wrapped, "$[0]", "variant"))
+    mark = F.md5(text.cast("binary"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "string") == mark, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_object(value: Column) -> Column:
@@ -108,10 +105,10 @@ def as_boolean(value: Column) -> Column:
 
 
 # Accepted time text: date, 'T' or space, time, optional 1-6 digit fraction, optional 'Z' (UTC).
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?\z"
 
 # Epoch milliseconds whose microseconds still fit in a 64-bit timestamp.
-_MAX_EPOCH_MILLIS = 9_000_000_000_000_000
+_MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
 
 
 def time_value(value: Column, kind: Column) -> Column:
@@ -122,7 +119,7 @@ def time_value(value: Column, kind: Column) -> Column:
     from_text = F.when((kind == "string") & text.rlike(TIME_TEXT_PATTERN), text.try_cast("timestamp"))
     millis = as_long(value)
     from_millis = F.when(
-        (kind == "integer") & (F.abs(millis) < _MAX_EPOCH_MILLIS), F.timestamp_millis(millis)
+        (kind == "integer") & millis.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS), F.timestamp_millis(millis)
     )
     return F.coalesce(from_text, from_millis)
 
@@ -130,14 +127,13 @@ def time_value(value: Column, kind: Column) -> Column:
 def json_text(value: Column, kind: Column) -> Column:
     """A value as text the way a tree-model JSON reader reports it.
 
-    Strings as written, JSON null as "null", integers and booleans as their JSON text, other numbers
-    as a double's text, objects and arrays as empty text.
+    Strings as written, JSON null as "null", numbers and booleans as their JSON text (trailing zeros of
+    a fraction are lost), objects and arrays as empty text.
     """
     return (
         F.when(kind == "string", as_string(value))
         .when(kind == "null", F.lit("null"))
-        .when(kind == "integer", as_string(value))
-        .when(kind == "decimal", as_double(value).cast("string"))
+        .when(is_number(kind), as_string(value))
         .when(kind == "boolean", F.when(as_boolean(value), "true").otherwise("false"))
         .when(kind.isin("object", "array"), F.lit(""))
     )
@@ -145,7 +141,7 @@ def json_text(value: Column, kind: Column) -> Column:
 
 # A decimal number written as text, after trimming: optional sign, digits with an optional point,
 # optional exponent.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def lenient_double(value: Column, kind: Column) -> Column:

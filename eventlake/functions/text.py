@@ -7,8 +7,19 @@ from pyspark.sql import functions as F
 
 
 def double_text(value: Column) -> Column:
-    """A double in shortest round-trip decimal with at least one fraction digit ("0.7", "51.0")."""
-    return value.cast("string")
+    """A double in shortest round-trip decimal with at least one fraction digit ("0.7", "51.0").
+
+    Spark writes small and large doubles with an exponent ("1.23456785E7"); their point is moved here.
+    """
+    text = value.cast("string")
+    parts = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign, exponent = F.regexp_extract(text, parts, 1), F.regexp_extract(text, parts, 4).try_cast("int")
+    digits = F.concat(F.regexp_extract(text, parts, 2), F.regexp_replace(F.regexp_extract(text, parts, 3), "^0$", ""))
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, "0")
+    fraction = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(exponent.isNull(), text).when(exponent >= 0, large).otherwise(small)
 
 
 def count_text(count: Column) -> Column:

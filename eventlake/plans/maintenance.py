@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlake.functions.text import PARTITION_COLUMNS
 from eventlake.operators import lake as ops
@@ -25,8 +26,15 @@ def table_location(spark: SparkSession, table: str) -> str:
     return rows[0]["data_type"]
 
 
-def _spec(values: dict) -> str:
-    return ", ".join(f"{k}='{values[k]}'" for k in PARTITION_COLUMNS)
+_spec = lake.partition_spec
+
+
+def _emptied(spark: SparkSession, version: str, values: dict) -> str:
+    """A folder under `version` that holds an empty Parquet file for the hour."""
+    location = _partition_dir(version, values)
+    columns = [field for field in lake.LAKE_SCHEMA.fields if field.name not in PARTITION_COLUMNS]
+    spark.createDataFrame([], T.StructType(columns)).write.mode("overwrite").parquet(location)
+    return location.replace("'", "\\'")
 
 
 def _partition_dir(base: str, values: dict) -> str:
@@ -48,7 +56,7 @@ def rewrite_partitions(
 
     Writes `rows` under a new folder beside the table's data, clustered so that each partition gets
     one file unless it exceeds `target_file_bytes` of shuffle data, then repoints every listed
-    partition: to its new folder when it has rows, dropped when it has none.
+    partition to its new folder, which is empty when no rows are left.
     """
     base = table_location(spark, table).rstrip("/")
     version = f"{base}/_v{uuid.uuid4().hex[:12]}"
@@ -74,7 +82,8 @@ def rewrite_partitions(
             else:
                 spark.sql(f"ALTER TABLE {table} ADD PARTITION ({_spec(values)}) LOCATION '{location}'")
         elif key in existing:
-            spark.sql(f"ALTER TABLE {table} DROP PARTITION ({_spec(values)})")
+            # An hour that lost all rows stays listed, on an empty folder: its old folder must not come back.
+            spark.sql(f"ALTER TABLE {table} PARTITION ({_spec(values)}) SET LOCATION '{_emptied(spark, version, values)}'")
     return version
 
 

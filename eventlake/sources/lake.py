@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,9 +75,34 @@ def create_lake_table(spark: SparkSession, table: str, location: str, schema: T.
     )
 
 
+def partition_spec(values: dict) -> str:
+    """One hour's partition values as SQL, for ALTER TABLE ... PARTITION (...)."""
+    return ", ".join(f"{name}='{values[name]}'" for name in PARTITION_COLUMNS)
+
+
 def load_partitions(spark: SparkSession, table: str) -> None:
-    """Register partitions that were written under the table's location since it was declared."""
-    spark.sql(f"MSCK REPAIR TABLE {_check_name(table)} ADD PARTITIONS")
+    """Register hour folders under the table's location that the catalog does not list yet.
+
+    Listed hours keep the folder that the catalog names, so hours rewritten by maintenance stay so.
+    """
+    _check_name(table)
+    location = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()["data_type"]
+    listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    try:
+        found = read_lake(spark, location).select(*PARTITION_COLUMNS).distinct().collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        found = []
+    names = {"/".join(f"{name}={row[name]}" for name in PARTITION_COLUMNS): row.asDict() for row in found}
+    new = [f"PARTITION ({partition_spec(values)})" for name, values in sorted(names.items()) if name not in listed]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(new)}")
+
+
+def append_to_table(rows: DataFrame, table: str) -> None:
+    """Append lake rows through the table: each goes to its hour's current folder, new hours are registered."""
+    rows.select(*LAKE_SCHEMA.fieldNames()).hint("rebalance", *PARTITION_COLUMNS).write.insertInto(_check_name(table))
 
 
 def write_lake(rows: DataFrame, location: str, mode: str = "append", max_records_per_file: int | None = None) -> None:

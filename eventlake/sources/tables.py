@@ -14,30 +14,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read table `name` stored as ``<tables_dir>/<name>.parquet``.
+# Session setting: number of partitions that tables are dealt to after the scan. Leave it unset where
+# tables have many files or row groups, as every scan then starts with a shuffle.
+SCAN_PARTITIONS = "spark.eventlake.scan.partitions"
 
-    With `spread`, a table whose scan yields fewer splits than the cluster has cores (one large
-    row group, say) is spread round-robin over the cores, so that per-row parsing runs in
-    parallel. Large tables already yield many splits and are read as they are.
-    """
-    configure(spark)
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread_small_scan(df) if spread else df
-
-
-# Column types cheap to hash when spreading a scan.
+# Column types cheap to hash when dealing rows out.
 _CHEAP = (T.NumericType, T.StringType, T.TimestampType, T.DateType, T.BooleanType)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Repartition a scan that has fewer partitions than the default parallelism.
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table `name` stored as ``<tables_dir>/<name>.parquet``, as its files are split.
 
-    Rows are hash-partitioned on the table's scalar columns (deterministic, and cheaper than a
-    round-robin repartition, which sorts each input partition first).
+    A table in one row group is read by one task. To parse it on more, set `SCAN_PARTITIONS`.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
+    configure(spark)
+    df = spark.read.parquet(table_path(tables_dir, name))
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
     keys = [f.name for f in df.schema.fields if isinstance(f.dataType, _CHEAP)]
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+    return df.repartition(int(partitions), *keys) if partitions and keys else df

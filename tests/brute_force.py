@@ -12,7 +12,7 @@ import math
 import re
 
 _WS = " \t\n\r"
-_TIME = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?$")
+_TIME = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?\Z")
 ABSENT = object()
 
 
@@ -71,7 +71,7 @@ def time_value(v):
             return dt.datetime.strptime(s, fmt)
         except ValueError:
             return ABSENT
-    if k == "integer" and abs(v) < 9_000_000_000_000_000:
+    if k == "integer" and abs(v) <= (2**63 - 1) // 1000:
         return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=v)
     return ABSENT
 
@@ -159,7 +159,7 @@ def land_outcome(data: bytes) -> tuple[str, str | None]:
     return ("landed", None) if convert(data) is not None else ("error", "bad_value")
 
 
-_DECIMAL_TEXT = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+_DECIMAL_TEXT = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
 
 
 def tick(data: bytes) -> tuple[str, str | None, float | None]:
