@@ -1,8 +1,8 @@
 """Main text of web pages by tag-path ratios.
 
 Text is gathered per path of tags from the root (class and id included). Paths score by how much text
-and punctuation they hold per block; the scores are smoothed over neighbouring blocks, both are fused,
-and paths below a share of the page's best are dropped. Paths through page furniture (menus, forms,
+and punctuation they hold per block; the scores are smoothed over neighbouring blocks and fused with the
+path's own, and paths below a share of the page's best are dropped. Paths through page furniture (menus, forms,
 adverts, comments and the like) never qualify, and a page with an article element is read inside it.
 """
 
@@ -114,7 +114,8 @@ def main_text(source: str) -> str:
     counts = np.bincount(of_block)
     ratio = lambda values: (np.bincount(of_block, values) / counts)[of_block]
     smooth = lambda values: np.convolve(np.pad(values, 1, mode="edge"), np.full(3, 1 / 3), mode="valid")
-    fused = np.sqrt(smooth(ratio(lengths)) * (smooth(ratio(marks)) + 0.1))
+    density = ratio(lengths) * (ratio(marks) + 0.1)
+    fused = np.sqrt(density * smooth(density))
     by_path = np.bincount(of_block, fused) / counts
     return "\n\n".join(
         text for (path, _, text), keep in zip(blocks, (by_path >= LEAST_SHARE * by_path.max())[of_block], strict=True) if keep
