@@ -13,6 +13,7 @@ import brute_force as B
 from eventlake.operators import ticks as TK
 from eventlake.operators import trips as TR
 from eventlake.operators import windows as W
+from eventlake.operators.ticks import ticker_candles
 from eventlake.streaming.sources import RECORD_SCHEMA
 
 T0 = dt.datetime(2026, 1, 5, 14, 0, 0)
@@ -80,3 +81,12 @@ def test_trip_statistics_matches_brute_force(spark, data_root, folder):
             g[2] = (g[2] or Decimal(0)) + Decimal(str(values["total_amount"]))
     want = {k: (v[0], v[1], None if v[2] is None else float(v[2])) for k, v in groups.items()}
     assert got == want
+
+
+def test_candles_open_and_close_in_arrival_order(spark):
+    start = dt.datetime(2026, 1, 5, 14)
+    later = lambda seconds: start + dt.timedelta(seconds=seconds)
+    rows = [(2, 0, later(5), "A", 3.0), (1, 0, later(5), "A", 2.0), (3, 0, later(59), "A", 1.5), (3, 0, later(59), "A", 1.5), (4, 0, later(60), "A", 9.0)]
+    ticks = spark.createDataFrame([(*row, "ok") for row in rows], "seq long, shard int, arrival_ts timestamp, ticker string, price double, status string")
+    found = [tuple(row) for row in ticker_candles(ticks).orderBy("window_start").collect()]
+    assert found == [(start, "A", 2.0, 3.0, 1.5, 1.5, 3), (later(60), "A", 9.0, 9.0, 9.0, 9.0, 1)]
