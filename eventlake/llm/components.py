@@ -8,38 +8,40 @@ from pyspark.sql import functions as F
 from eventlake.llm.store import stored
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _nearest(edges: DataFrame) -> DataFrame:
+    """Each node with the smallest and largest among its smaller neighbours, itself included if it has larger ones."""
+    ends = F.array(F.struct(F.col("a").alias("node"), "b"), F.struct(F.col("b").alias("node"), "b"))
+    return (
+        edges.select(F.explode(ends).alias("end"))
+        .groupBy("end.node")
+        .agg(F.min("end.b").alias("label"), F.max("end.b").alias("most"))
+    )
+
+
+def _large_star(edges: DataFrame, nearest: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node among it and its neighbours."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "large-star")
-    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return edges.join(nearest.select(F.col("node").alias("b"), "label"), "b").select("a", F.col("label").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
-    least = stored(down.groupBy("a").agg(F.min("b").alias("least")), "small-star")
-    moved = down.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    least = stored(edges.groupBy("a").agg(F.min("b").alias("least")), "small-star")
+    moved = edges.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label every node of `links` (a, b) with the smallest node it can reach: (node, label).
+    """Label every node of `links` (a, b) with the smallest node it can reach: (node, label), as a stored table.
 
-    Each pass is two groupings and joins over the links; a node with many neighbours is reduced to
-    its minimum in every task before the shuffle. Passes repeat until the links no longer change,
+    `links` is read several times, so it should be a stored table itself. Each pass is two groupings
+    and joins over the links; a node with many neighbours is reduced to its minimum in every task
+    before the shuffle. Passes end when every node has one smaller neighbour, or larger ones only,
     which takes about the logarithm of the longest path. Links from a node to itself or with a null
     end are ignored; a node without another link has no row.
     """
-    edges = stored(links.select("a", "b").where("a <> b").distinct(), "links")
-    state = None
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
-        count, total = edges.agg(
-            F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.lit(0))
-        ).first()
-        if (count, total) == state or not count:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
-            )
-        state = (count, total)
-        edges = stored(_small_star(_large_star(edges)), "links")
+        nearest = stored(_nearest(edges), "labels")
+        if nearest.where("label <> most").isEmpty():
+            return nearest.select("node", "label")
+        edges = stored(_small_star(_large_star(edges, nearest)), "links")

@@ -115,31 +115,30 @@ def _similar(percent: int):
 
 
 def _links_in_block(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Links between the outsiders of a bucket and the other classes in one block, one per pair of components."""
+    """Pairs of components linked by the outsiders of a bucket and the other classes in one block."""
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
-        found = {}
+        found = set()
         others = block[~block["outside"]]
         flat = np.concatenate(others["shingles"].to_list()) if len(others) else np.empty(0, np.int64)
         sizes = others["shingles"].map(len).to_numpy(dtype=np.int64)
         firsts = np.concatenate(([0], np.cumsum(sizes)[:-1])).astype(np.int64) if len(sizes) else sizes
-        nodes, labels = others["node"].to_numpy(), others["label"].to_numpy()
-        for node, label, shingles in block.loc[block["outside"], ["node", "label", "shingles"]].itertuples(index=False):
+        labels = others["label"].to_numpy()
+        for label, shingles in block.loc[block["outside"], ["label", "shingles"]].itertuples(index=False):
             if not len(flat):
                 break
             own = np.sort(shingles)
             at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
             both = np.add.reduceat((own[at] == flat).astype(np.int64), firsts)
             close = (100 * both >= percent * (len(own) + sizes - both)) & (labels != label)
-            for other, other_label in zip(nodes[close], labels[close], strict=True):
-                found.setdefault((label, other_label), (node, other))
-        return pd.DataFrame(list(found.values()), columns=["a", "b"], dtype="int64")
+            found.update((label, other) for other in np.unique(labels[close]))
+        return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
 
     return run
 
 
 def _links_outside_pivots(members: DataFrame, pivots: DataFrame, labels: DataFrame, sets: DataFrame, percent: int):
-    """Links in buckets that hold several components, between classes that no pivot has connected."""
+    """Pairs of components that share a link which no pivot has shown, from buckets that hold several of them."""
     labelled = stored(
         members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label")),
         "bucket-labels",
@@ -174,7 +173,7 @@ def _links_outside_pivots(members: DataFrame, pivots: DataFrame, labels: DataFra
     outsiders = placed.where("outside").withColumn("row", F.pmod(spot, "rows")).withColumn(
         "column", F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1))
     )
-    columns = ["bucket", "row", "column", "node", "label", "shingles"]
+    columns = ["bucket", "row", "column", "label", "shingles"]
     blocks = every.select(*columns, F.lit(False).alias("outside")).unionByName(
         outsiders.select(*columns, F.lit(True).alias("outside"))
     )
@@ -232,14 +231,14 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
         .select(F.col("node").alias("a"), F.col("pivot").alias("b")),
         "confirmed",
     )
-    labels = stored(connected_components(links), "labels")
+    labels = connected_components(links)
     further = stored(_links_outside_pivots(members.select("bucket", "node"), pivots, labels, sets, percent), "further")
-    if not further.isEmpty():
-        labels = stored(connected_components(links.unionByName(further)), "labels")
-
     grouped = classes.select("node", "doc_id").join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node")
     )
+    if not further.isEmpty():
+        joined = connected_components(further).select(F.col("node").alias("label"), F.col("label").alias("whole"))
+        grouped = grouped.join(joined, "label", "left").withColumn("label", F.coalesce("whole", "label"))
     leaders = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     component = stored(
         stored(grouped.select("node", "label"), "class-labels").join(stored(leaders, "leaders"), "label")
