@@ -1,9 +1,9 @@
-"""Toxicity scores from compression: text that a toxic dictionary shortens more than an ordinary one.
+"""Toxicity scores from compression: words that a toxic dictionary shortens more than an ordinary one.
 
-Two Zstandard dictionaries share a common part, trained on ordinary text, and end in the words most
-typical of toxic and of ordinary documents. Every window of a text is compressed with both; the bytes
-that the toxic dictionary saves, averaged over the text, become a probability by a logistic curve
-that is fitted to the labelled documents.
+The ordinary Zstandard dictionary is trained on ordinary text; the toxic one also holds the words and
+word beginnings most typical of toxic text. Every word of a text is compressed with both. The share of
+words that the toxic dictionary shortens by a calibrated number of bytes becomes a probability by a
+logistic curve that is fitted to the labelled documents.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,89 +21,128 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.text_bytes import lower_ascii, text_slices
-
-WINDOW = 48  # bytes compressed at once
-SPARED = 1  # bytes by which the two lengths differ by chance
-COMMON_PART = 8192  # bytes of the dictionaries' common part
+WINDOW = re.compile(r"\S{1,48}")  # compressed at once: a word, or a piece of a very long one
+REMEMBERED = 1 << 18  # words whose saving a task keeps
+SAVINGS = range(1, 9)  # bytes among which the threshold is chosen
+SPREAD = 20  # words added to every text's length, so that one word does not decide a short text
+COMMON_PART = 8192  # bytes of the ordinary dictionary
 TYPICAL_WORDS = 60
 TYPICAL_SHARE = 0.02  # of the toxic documents must hold a word that is typical of them
 SAMPLE_DOCUMENTS = 3000  # labelled documents of each class that training reads at most
 SAMPLE_CHARS = 20_000  # characters read of each of them
 
+# Two bytes for each byte of text, so that a match of a few letters saves more than it costs to write.
+_CODES = np.random.default_rng(7).permutation(1 << 16)[:256].astype(np.uint16)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries and the logistic curve over the mean saving; small enough to ship with each task."""
+    """Two dictionaries, the least saving that counts, and the logistic curve; small enough to ship with each task."""
 
     toxic: bytes
     ordinary: bytes
+    least_saving: int
     slope: float
     offset: float
 
-    def scores(self, column: pa.Array) -> np.ndarray:
-        savings = _savings(column, self.toxic, self.ordinary)
-        return 1 / (1 + np.exp(-np.clip(self.slope * savings + self.offset, -30, 30)))
+    def scorer(self) -> Callable[[pa.Array], np.ndarray]:
+        saving = _saving(self.toxic, self.ordinary)
+
+        def scores(column: pa.Array) -> np.ndarray:
+            shares = np.array([_shares(text.as_py(), saving)[self.least_saving - SAVINGS.start] for text in column])
+            return 1 / (1 + np.exp(-np.clip(self.slope * shares + self.offset, -30, 30)))
+
+        return scores
+
+
+def _wide(text: str) -> bytes:
+    return _CODES[np.frombuffer(text.encode(), np.uint8)].tobytes()
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=5, dict_data=dictionary, write_content_size=False, write_dict_id=False)
+def _saving(toxic: bytes, ordinary: bytes) -> Callable[[str], int]:
+    """How many bytes shorter a word becomes with the toxic dictionary."""
+    by_toxic, by_ordinary = (
+        zstandard.ZstdCompressor(
+            level=5,
+            dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+            write_content_size=False,
+            write_dict_id=False,
+        ).compress
+        for content in (toxic, ordinary)
+    )
+
+    @lru_cache(REMEMBERED)
+    def saving(word: str) -> int:
+        data = _wide(f" {word} ")
+        return len(by_ordinary(data)) - len(by_toxic(data))
+
+    return saving
 
 
-def _savings(column: pa.Array, toxic: bytes, ordinary: bytes) -> np.ndarray:
-    """Mean bytes per window that the toxic dictionary saves beyond chance, for each whole text."""
-    by_toxic, by_ordinary = _compressor(toxic).compress, _compressor(ordinary).compress
-    means = []
-    for _, data, offsets in text_slices(column):
-        text = lower_ascii(data).tobytes()
-        for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-            total = 0
-            for at in range(begin, end, WINDOW):
-                window = text[at : min(at + WINDOW, end)]
-                total += max(len(by_ordinary(window)) - len(by_toxic(window)) - SPARED, 0)
-            means.append(total / max(math.ceil((end - begin) / WINDOW), 1))
-    return np.array(means)
+def _shares(text: str | None, saving: Callable[[str], int]) -> np.ndarray:
+    """For each threshold in `SAVINGS`, the logarithm of the percentage of words that save as much."""
+    saved = Counter(map(saving, WINDOW.findall((text or "").lower())))
+    above = np.array([sum(n for size, n in saved.items() if size >= least) for least in SAVINGS])
+    return np.log1p(100 * above / (saved.total() + SPREAD))
 
 
 def _document_counts(texts: list[str]) -> Counter:
-    """In how many different texts each word, and each beginning of five letters or more, occurs."""
+    """In how many different texts each word (with a space) occurs, and each beginning that two of its words share.
+
+    Copies with a few edits mostly have the same greatest run of three words and count once.
+    """
+    different = {}
+    for text in texts:
+        words = re.findall(r"\w+", text.lower())
+        different[max(zip(words, words[1:], words[2:]), default=tuple(words))] = set(words)
     counts: Counter = Counter()
-    for text in set(texts):
-        words = set(re.findall(r"\w+", text.lower()))
-        counts.update(words | {word[:n] for word in words for n in range(5, min(len(word), 9))})
+    for words in different.values():
+        counts.update(f"{word} " for word in words)
+        beginnings = Counter(word[:n] for word in words for n in range(3, min(len(word), 10)))
+        counts.update(beginning for beginning, n in beginnings.items() if n > 1)
+    counts[""] = len(different)
     return counts
 
 
-def train(texts: list[str], toxic: list[bool]) -> ToxicityModel:
-    """Train both dictionaries and the curve. With one class only, every score is that class's share."""
-    bad = [text for text, label in zip(texts, toxic, strict=True) if label]
-    good = [text for text, label in zip(texts, toxic, strict=True) if not label]
-    if not bad or not good:
-        return ToxicityModel(b"\0" * 8, b"\0" * 8, 0.0, 5.0 if bad else -5.0)
+def _typical_words(bad: list[str], good: list[str]) -> list[str]:
+    """Words and beginnings that many toxic and few ordinary texts hold, the most telling first."""
     in_bad, in_good = _document_counts(bad), _document_counts(good)
     odds = {
-        word: math.log((in_bad[word] + 0.5) / len(bad)) - math.log((in_good[word] + 0.5) / len(good))
-        for word in in_bad.keys() | in_good.keys()
-        if in_bad[word] + in_good[word] >= 5
+        word: math.log((n + 0.5) / in_bad[""]) - math.log((in_good[word] + 0.5) / in_good[""])
+        for word, n in in_bad.items()
+        if word and n >= max(5, TYPICAL_SHARE * in_bad[""])
     }
-    by_odds = sorted(odds, key=lambda word: (-odds[word] * math.sqrt(in_bad[word]), -len(word), word))
-    typical_bad: list[str] = []
-    for word in by_odds:
-        if len(typical_bad) == TYPICAL_WORDS:
+    typical: list[str] = []
+    for word in sorted(odds, key=lambda word: (-odds[word] * math.sqrt(in_bad[word]), -len(word), word)):
+        if len(typical) == TYPICAL_WORDS:
             break
-        frequent = odds[word] > 2 and in_bad[word] >= TYPICAL_SHARE * len(bad)
-        if frequent and not any(word.startswith(known) or known.startswith(word) for known in typical_bad):
-            typical_bad.append(word)
-    typical_good = sorted((w for w in odds if odds[w] < 0), key=lambda word: (-in_good[word], word))[:TYPICAL_WORDS]
-    common = _common_part("\n".join(good).lower().encode())
-    contents = [common + (" " + " ".join(words) + " ").encode() for words in (typical_bad, typical_good)]
-    savings = _savings(pa.array(texts, pa.large_string()), *contents)
-    return ToxicityModel(*contents, *_logistic(savings, np.array(toxic, dtype=float)))
+        if odds[word] > 2 and not any(word.startswith(known) or known.startswith(word) for known in typical):
+            typical.append(word)
+    return typical
+
+
+def train(texts: list[str], toxic: list[bool]) -> ToxicityModel:
+    """Train dictionaries, threshold and curve. With one class only, every score is that class's share."""
+    bad = [text for text, label in zip(texts, toxic, strict=True) if label]
+    good = [text for text, label in zip(texts, toxic, strict=True) if not label]
+    if not bad or not good:
+        return ToxicityModel(b"\0" * 8, b"\0" * 8, 1, 0.0, 5.0 if bad else -5.0)
+    ordinary = _CODES[np.frombuffer(_common_part("\n".join(good).lower().encode()), np.uint8)].tobytes()
+    dictionary = _wide(f" {' '.join(_typical_words(bad, good))} ") + ordinary
+    saving = _saving(dictionary, ordinary)
+    shares = np.array([_shares(text, saving) for text in texts])
+    labels = np.array(toxic, dtype=float)
+    curves = [(*_logistic(column, labels), least) for column, least in zip(shares.T, SAVINGS, strict=True)]
+    loss = [
+        np.logaddexp(0, (1 - 2 * labels) * (slope * column + offset)).sum()
+        for column, (slope, offset, _) in zip(shares.T, curves, strict=True)
+    ]
+    slope, offset, least = curves[int(np.argmin(loss))]
+    return ToxicityModel(dictionary, ordinary, least, slope, offset)
 
 
 def _common_part(ordinary: bytes) -> bytes:
-    samples = [ordinary[at : at + WINDOW * 4] for at in range(0, min(len(ordinary), 4_000_000), WINDOW * 4)]
+    samples = [ordinary[at : at + 192] for at in range(0, min(len(ordinary), 4_000_000), 192)]
     try:
         return zstandard.train_dictionary(COMMON_PART, samples).as_bytes()[-COMMON_PART * 3 // 4 :]
     except zstandard.ZstdError:  # too little text to train on: use it as it is
@@ -143,8 +183,9 @@ def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every whole text of `documents` (doc_id, text): doc_id, score (0 to 1). Null counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = model.scorer()
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(batch.column(1)))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores(batch.column(1)), pa.float64())], ["doc_id", "score"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(run, "doc_id long, score double")
@@ -153,5 +194,3 @@ def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """True for the fold that training never sees: CRC-32 of the id as text, modulo `folds`, is 0."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0, F.lit(False))
-
-
