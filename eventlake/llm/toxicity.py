@@ -1,9 +1,9 @@
 """Toxicity scores from compression: words that a toxic dictionary shortens more than an ordinary one.
 
 The ordinary Zstandard dictionary is trained on ordinary text; the toxic one also holds the words and
-word beginnings most typical of toxic text. Every word of a text is compressed with both. The share of
-words that the toxic dictionary shortens by a calibrated number of bytes becomes a probability by a
-logistic curve that is fitted to the labelled documents.
+word beginnings most typical of toxic text. Words that begin like one of these are compressed with both;
+no others can gain from the toxic dictionary. The share of a text's words that it shortens by a
+calibrated number of bytes becomes a probability by a logistic curve fitted to the labelled documents.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WINDOW = re.compile(r"\S{1,48}")  # compressed at once: a word, or a piece of a very long one
+WINDOW = re.compile(r"\w\S{0,47}")  # compressed at once: a word, or a piece of a very long one
+FIRST_LETTERS = 3  # that a word must share with a typical one to be compressed
 REMEMBERED = 1 << 18  # words whose saving a task keeps
 SAVINGS = range(1, 9)  # bytes among which the threshold is chosen
 SPREAD = 20  # words added to every text's length, so that one word does not decide a short text
@@ -41,12 +42,13 @@ class ToxicityModel:
 
     toxic: bytes
     ordinary: bytes
+    beginnings: frozenset[str]
     least_saving: int
     slope: float
     offset: float
 
     def scorer(self) -> Callable[[pa.Array], np.ndarray]:
-        saving = _saving(self.toxic, self.ordinary)
+        saving = _saving(self.toxic, self.ordinary, self.beginnings)
 
         def scores(column: pa.Array) -> np.ndarray:
             shares = np.array([_shares(text.as_py(), saving)[self.least_saving - SAVINGS.start] for text in column])
@@ -59,8 +61,8 @@ def _wide(text: str) -> bytes:
     return _CODES[np.frombuffer(text.encode(), np.uint8)].tobytes()
 
 
-def _saving(toxic: bytes, ordinary: bytes) -> Callable[[str], int]:
-    """How many bytes shorter a word becomes with the toxic dictionary."""
+def _saving(toxic: bytes, ordinary: bytes, beginnings: frozenset[str]) -> Callable[[str], int]:
+    """How many bytes shorter a word becomes with the toxic dictionary; 0 unless its first letters are in `beginnings`."""
     by_toxic, by_ordinary = (
         zstandard.ZstdCompressor(
             level=5,
@@ -72,11 +74,11 @@ def _saving(toxic: bytes, ordinary: bytes) -> Callable[[str], int]:
     )
 
     @lru_cache(REMEMBERED)
-    def saving(word: str) -> int:
+    def compared(word: str) -> int:
         data = _wide(f" {word} ")
         return len(by_ordinary(data)) - len(by_toxic(data))
 
-    return saving
+    return lambda word: compared(word) if word[:FIRST_LETTERS] in beginnings else 0
 
 
 def _shares(text: str | None, saving: Callable[[str], int]) -> np.ndarray:
@@ -98,7 +100,7 @@ def _document_counts(texts: list[str]) -> Counter:
     counts: Counter = Counter()
     for words in different.values():
         counts.update(f"{word} " for word in words)
-        beginnings = Counter(word[:n] for word in words for n in range(3, min(len(word), 10)))
+        beginnings = Counter(word[:n] for word in words for n in range(FIRST_LETTERS, min(len(word), 10)))
         counts.update(beginning for beginning, n in beginnings.items() if n > 1)
     counts[""] = len(different)
     return counts
@@ -126,10 +128,12 @@ def train(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     bad = [text for text, label in zip(texts, toxic, strict=True) if label]
     good = [text for text, label in zip(texts, toxic, strict=True) if not label]
     if not bad or not good:
-        return ToxicityModel(b"\0" * 8, b"\0" * 8, 1, 0.0, 5.0 if bad else -5.0)
+        return ToxicityModel(b"\0" * 8, b"\0" * 8, frozenset(), 1, 0.0, 5.0 if bad else -5.0)
     ordinary = _CODES[np.frombuffer(_common_part("\n".join(good).lower().encode()), np.uint8)].tobytes()
-    dictionary = _wide(f" {' '.join(_typical_words(bad, good))} ") + ordinary
-    saving = _saving(dictionary, ordinary)
+    typical = _typical_words(bad, good)
+    dictionary = _wide(f" {' '.join(typical)} ") + ordinary
+    beginnings = frozenset(word[:FIRST_LETTERS] for word in typical)
+    saving = _saving(dictionary, ordinary, beginnings)
     shares = np.array([_shares(text, saving) for text in texts])
     labels = np.array(toxic, dtype=float)
     curves = [(*_logistic(column, labels), least) for column, least in zip(shares.T, SAVINGS, strict=True)]
@@ -138,7 +142,7 @@ def train(texts: list[str], toxic: list[bool]) -> ToxicityModel:
         for column, (slope, offset, _) in zip(shares.T, curves, strict=True)
     ]
     slope, offset, least = curves[int(np.argmin(loss))]
-    return ToxicityModel(dictionary, ordinary, least, slope, offset)
+    return ToxicityModel(dictionary, ordinary, beginnings, least, slope, offset)
 
 
 def _common_part(ordinary: bytes) -> bytes:
