@@ -177,6 +177,19 @@ def test_main_text_of_pages():
     assert html_text.main_text("") == ""
 
 
+def test_main_text_beside_cards_and_inside_layout_elements():
+    story = "A sentence of some length, with a comma. " * 5
+    text = f"{story.strip()}\n\n{story.strip()}"
+    cards = "<article><h3>Card</h3><p>Read this too.</p></article>" * 4
+    assert html_text.main_text(f"<body><div><h1>Head</h1><p>{story}<p>{story}</div><div>{cards}</div>") == f"Head\n\n{text}"
+    article = f"<article><p>{story}<p>{story}</article><div class='sidebar'><p>{story}</div>"
+    for name in ("content-sidebar-wrap", "layout has-sidebar", "sidebar-layout"):
+        assert html_text.main_text(f"<body><div class='{name}'>{article}</div><p>Imprint") == text
+    assert html_text.main_text(f"<body><div class='sidebar-layout'><div><p>{story}<p>{story}</div></div>") == text
+    assert html_text.main_text(f"<html><head><meta charset='utf-8'><title>T</title><body>{article}") == text
+    assert html_text.main_text(f"<body><form action='/'><div><p>{story}<p>{story}</div></form>") == text
+
+
 def test_groups_of_many_edited_copies_stay_whole(spark):
     base = [f"w{n}" for n in range(60)]
     texts = [" ".join(w if (n * 7 + k * 13) % 61 else f"e{n}" for k, w in enumerate(base)) for n in range(300)]
