@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.store import stored
 
-LEAST_CHARS = 30  # shorter lines, such as headings and list items, are left alone
+LEAST_CHARS = 30  # of lines one edit apart; in shorter ones a character often tells them apart, as in "Part 1" and "Part 2"
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Every line long enough to compare: doc_id, place (line number), line (trimmed), key (its hash)."""
+    """Every line that is not blank: doc_id, place (line number), line (trimmed), key (its hash)."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     trimmed = F.trim("line", F.lit(" \t\r"))
     return (
         lines.select("doc_id", "place", trimmed.alias("line"))
-        .where(F.length("line") >= LEAST_CHARS)
+        .where(F.length("line") > 0)
         .withColumn("key", F.xxhash64("line"))
     )
 
@@ -81,9 +81,9 @@ def _close_pairs(lines: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
-    """Remove lines of 30 characters or more that repeat an earlier line up to one edit.
+    """Remove lines that equal an earlier line, or from 30 characters on differ from one by a single edit.
 
-    Lines are compared without white space at their ends, in order of doc_id and place. The earliest
+    Blank lines stay. Lines are compared without white space at their ends, in order of doc_id and place. The earliest
     stays; a line also goes if the earlier one it resembles goes itself. Returns the columns of
     `documents` with the new text, and n_removed_lines. A document whose lines all go stays with an
     empty text; null texts and rows without doc_id are unchanged. Rows that share a doc_id have the same
@@ -97,7 +97,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
         ),
         "different-lines",
     )
-    close = _close_pairs(firsts).withColumn("close", F.lit(True))
+    close = _close_pairs(firsts.where(F.length("line") >= LEAST_CHARS)).withColumn("close", F.lit(True))
     owners = stored(firsts.select("key", "first").join(close, "key", "left").fillna(False, ["close"]), "line-owners")
     removed = (
         lines.drop("line").join(owners, "key").where(F.col("close") | (place != F.col("first")))

@@ -124,7 +124,14 @@ def test_lines_one_edit_apart_keep_the_earliest(spark):
     texts = [line, line.replace("quick", "quack"), line + "s", line[1:], line.replace("quick", "slick"), "short", "short", None, ""]
     frame = spark.createDataFrame([(n, text, "clash") for n, text in enumerate(texts)], "doc_id long, text string, place string")
     left = {row.doc_id: row.text for row in line_duplicates.without_repeated_lines(frame).collect()}
-    assert left == {n: "" if n in (1, 2, 3) else text for n, text in enumerate(texts)}
+    assert left == {n: "" if n in (1, 2, 3, 6) else text for n, text in enumerate(texts)}
+
+
+def test_short_lines_go_only_if_equal(spark):
+    texts = ["Part 1\n\nRead more", "Part 2\n\nRead more ", "Part 1\nx\nx\n \n"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {row.doc_id: (row.text, row.n_removed_lines) for row in line_duplicates.without_repeated_lines(frame).collect()}
+    assert left == {0: (texts[0], 0), 1: ("Part 2\n", 1), 2: ("x\n \n", 2)}
 
 
 def test_mix_meets_targets_and_repeats_itself(spark):
