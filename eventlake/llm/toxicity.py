@@ -1,9 +1,9 @@
 """Toxicity scores from compression: words that a toxic dictionary shortens more than an ordinary one.
 
 The ordinary Zstandard dictionary is trained on ordinary text; the toxic one also holds the words and
-word beginnings most typical of toxic text. Words that begin like one of these are compressed with both;
-no others can gain from the toxic dictionary. The share of a text's words that it shortens by a
-calibrated number of bytes becomes a probability by a logistic curve fitted to the labelled documents.
+word beginnings most typical of toxic text. Every word is compressed with both. The shares of a text's
+words that the toxic one shortens by one byte, two and so on become a probability by a logistic curve fitted
+to the labelled documents; words that begin like a typical one or contain it weigh by themselves, as they tell more.
 """
 
 from __future__ import annotations
@@ -22,15 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = re.compile(r"\w\S{0,47}")  # compressed at once: a word, or a piece of a very long one
-FIRST_LETTERS = 3  # that a word must share with a typical one to be compressed
+FIRST_LETTERS = 3  # by which a word begins like a typical one
 REMEMBERED = 1 << 18  # words whose saving a task keeps
-SAVINGS = range(1, 9)  # bytes among which the threshold is chosen
+SAVINGS = range(1, 9)  # bytes from which words are counted
 SPREAD = 20  # words added to every text's length, so that one word does not decide a short text
 COMMON_PART = 8192  # bytes of the ordinary dictionary
-TYPICAL_WORDS = 60
-TYPICAL_SHARE = 0.02  # of the toxic documents must hold a word that is typical of them
+TYPICAL_DOCUMENTS = 5  # toxic ones at least that must hold a word that is typical of them
 SAMPLE_DOCUMENTS = 3000  # labelled documents of each class that training reads at most
-SAMPLE_CHARS = 20_000  # characters read of each of them
 
 # Two bytes for each byte of text, so that a match of a few letters saves more than it costs to write.
 _CODES = np.random.default_rng(7).permutation(1 << 16)[:256].astype(np.uint16)
@@ -38,21 +36,20 @@ _CODES = np.random.default_rng(7).permutation(1 << 16)[:256].astype(np.uint16)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the least saving that counts, and the logistic curve; small enough to ship with each task."""
+    """Two dictionaries, a pattern of words like typical ones, and the logistic curve; small enough to ship with each task."""
 
     toxic: bytes
     ordinary: bytes
-    beginnings: frozenset[str]
-    least_saving: int
-    slope: float
+    akin: re.Pattern[str]
+    slopes: tuple[float, ...]  # one for each share
     offset: float
 
     def scorer(self) -> Callable[[pa.Array], np.ndarray]:
-        saving = _saving(self.toxic, self.ordinary, self.beginnings)
+        saving = _saving(self.toxic, self.ordinary, self.akin)
 
         def scores(column: pa.Array) -> np.ndarray:
-            shares = np.array([_shares(text.as_py(), saving)[self.least_saving - SAVINGS.start] for text in column])
-            return 1 / (1 + np.exp(-np.clip(self.slope * shares + self.offset, -30, 30)))
+            shares = np.array([_shares(text.as_py(), saving) for text in column]).reshape(-1, len(self.slopes))
+            return 1 / (1 + np.exp(-np.clip(shares @ np.array(self.slopes) + self.offset, -30, 30)))
 
         return scores
 
@@ -61,8 +58,8 @@ def _wide(text: str) -> bytes:
     return _CODES[np.frombuffer(text.encode(), np.uint8)].tobytes()
 
 
-def _saving(toxic: bytes, ordinary: bytes, beginnings: frozenset[str]) -> Callable[[str], int]:
-    """How many bytes shorter a word becomes with the toxic dictionary; 0 unless its first letters are in `beginnings`."""
+def _saving(toxic: bytes, ordinary: bytes, akin: re.Pattern[str]) -> Callable[[str], tuple[int, bool]]:
+    """How many bytes shorter a word becomes with the toxic dictionary, and whether it matches `akin`."""
     by_toxic, by_ordinary = (
         zstandard.ZstdCompressor(
             level=5,
@@ -74,17 +71,21 @@ def _saving(toxic: bytes, ordinary: bytes, beginnings: frozenset[str]) -> Callab
     )
 
     @lru_cache(REMEMBERED)
-    def compared(word: str) -> int:
+    def compared(word: str) -> tuple[int, bool]:
         data = _wide(f" {word} ")
-        return len(by_ordinary(data)) - len(by_toxic(data))
+        return len(by_ordinary(data)) - len(by_toxic(data)), akin.search(word) is not None
 
-    return lambda word: compared(word) if word[:FIRST_LETTERS] in beginnings else 0
+    return compared
 
 
-def _shares(text: str | None, saving: Callable[[str], int]) -> np.ndarray:
-    """For each threshold in `SAVINGS`, the logarithm of the percentage of words that save as much."""
+def _shares(text: str | None, saving: Callable[[str], tuple[int, bool]]) -> np.ndarray:
+    """Logarithms of the percentages of words that save as much as each of `SAVINGS`: first those akin to a typical word."""
     saved = Counter(map(saving, WINDOW.findall((text or "").lower())))
-    above = np.array([sum(n for size, n in saved.items() if size >= least) for least in SAVINGS])
+    above = np.array([
+        sum(n for (size, alike), n in saved.items() if alike == typical and size >= least)
+        for typical in (True, False)
+        for least in SAVINGS
+    ])
     return np.log1p(100 * above / (saved.total() + SPREAD))
 
 
@@ -112,37 +113,30 @@ def _typical_words(bad: list[str], good: list[str]) -> list[str]:
     odds = {
         word: math.log((n + 0.5) / in_bad[""]) - math.log((in_good[word] + 0.5) / in_good[""])
         for word, n in in_bad.items()
-        if word and n >= max(5, TYPICAL_SHARE * in_bad[""])
+        if word and n >= TYPICAL_DOCUMENTS
     }
     typical: list[str] = []
     for word in sorted(odds, key=lambda word: (-odds[word] * math.sqrt(in_bad[word]), -len(word), word)):
-        if len(typical) == TYPICAL_WORDS:
-            break
         if odds[word] > 2 and not any(word.startswith(known) or known.startswith(word) for known in typical):
             typical.append(word)
     return typical
 
 
 def train(texts: list[str], toxic: list[bool]) -> ToxicityModel:
-    """Train dictionaries, threshold and curve. With one class only, every score is that class's share."""
+    """Train dictionaries and curve. With one class only, every score is that class's share."""
     bad = [text for text, label in zip(texts, toxic, strict=True) if label]
     good = [text for text, label in zip(texts, toxic, strict=True) if not label]
     if not bad or not good:
-        return ToxicityModel(b"\0" * 8, b"\0" * 8, frozenset(), 1, 0.0, 5.0 if bad else -5.0)
+        return ToxicityModel(b"\0" * 8, b"\0" * 8, re.compile("(?!)"), (0.0,) * 2 * len(SAVINGS), 5.0 if bad else -5.0)
     ordinary = _CODES[np.frombuffer(_common_part("\n".join(good).lower().encode()), np.uint8)].tobytes()
     typical = _typical_words(bad, good)
     dictionary = _wide(f" {' '.join(typical)} ") + ordinary
-    beginnings = frozenset(word[:FIRST_LETTERS] for word in typical)
-    saving = _saving(dictionary, ordinary, beginnings)
+    alike = [f"^{re.escape(word[:FIRST_LETTERS])}" for word in typical] + [re.escape(word.strip()) for word in typical if word[-1] == " "]
+    akin = re.compile("|".join(alike) or "(?!)")
+    saving = _saving(dictionary, ordinary, akin)
     shares = np.array([_shares(text, saving) for text in texts])
-    labels = np.array(toxic, dtype=float)
-    curves = [(*_logistic(column, labels), least) for column, least in zip(shares.T, SAVINGS, strict=True)]
-    loss = [
-        np.logaddexp(0, (1 - 2 * labels) * (slope * column + offset)).sum()
-        for column, (slope, offset, _) in zip(shares.T, curves, strict=True)
-    ]
-    slope, offset, least = curves[int(np.argmin(loss))]
-    return ToxicityModel(dictionary, ordinary, beginnings, least, slope, offset)
+    *slopes, offset = _logistic(shares, np.array(toxic, dtype=float)).tolist()
+    return ToxicityModel(dictionary, ordinary, akin, tuple(slopes), offset)
 
 
 def _common_part(ordinary: bytes) -> bytes:
@@ -153,15 +147,16 @@ def _common_part(ordinary: bytes) -> bytes:
         return ordinary[:COMMON_PART] or b"\0" * 8
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve by Newton's method, lightly regularised."""
-    design, weights = np.column_stack([x, np.ones_like(x)]), np.zeros(2)
+def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Slopes and offset of a logistic curve by Newton's method, lightly regularised."""
+    design = np.column_stack([x, np.ones(len(x))])
+    weights = np.zeros(design.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        gradient = design.T @ (p - y) + 0.01 * weights
-        curvature = (design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
+        gradient = design.T @ (p - y) + 0.1 * weights
+        curvature = (design * (p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(len(weights))
         weights = weights - np.linalg.solve(curvature, gradient)
-    return float(weights[0]), float(weights[1])
+    return weights
 
 
 def train_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -175,7 +170,7 @@ def train_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         for label in (0, 1)
     ]
     sample = (
-        documents.where("text is not null").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        documents.where("text is not null").select("doc_id", "text")
         .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
         .toPandas()
         .sort_values(["doc_id", "text"])

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from eventlake.llm import (
@@ -175,6 +176,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert scores[400] < 0.5 and scores[401] < 0.5
 
 
+def test_toxic_words_count_inside_compounds():
+    # Invented texts with a mild insult.
+    rng = np.random.default_rng(1)
+    calm = [f"{a}{b}" for a in "table river green stone paper".split() for b in "abcdefgh"]
+    texts = [" ".join(rng.choice(calm + ["idiot", "worthless"] * (5 * (n % 2)), 80)) for n in range(100)]
+    model = toxicity.train(texts, [n % 2 == 1 for n in range(100)])
+    plain = " ".join(rng.choice(calm, 80))
+    harmless, compound = model.scorer()(pa.array([plain, plain + " vollidiot" * 30]))
+    assert harmless < 0.5 <= compound
+
+
 def test_main_text_of_pages():
     article = "<html><head><title>T</title></head><body><nav><a>Menu</a></nav><article><header><h1>Head</h1></header><p>One &amp; <b>two<br>three</p><div class='comments'><p>me too</p></div></article><footer>(c)</footer>"
     assert html_text.main_text(article) == "Head\n\nOne & two three"
