@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,14 @@ from eventlake.llm import (
     line_duplicates,
     line_frequency,
     near_duplicates,
+    personal_data,
     repeated_passages,
     sequence_packing,
     source_mixing,
+    token_alignment,
     toxicity,
     url_filter,
+    whitening,
 )
 from eventlake.llm.store import stored
 from eventlake.session import configure
@@ -99,3 +104,27 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     extracted = html_text.extracted_text(_table(spark, tables_dir, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_overlaps(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary overlap in each document.
+
+    The vocabulary files lie in `tokenizer_dir`, by default the folder named by TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    vocabularies = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.aligned_tokens(_table(spark, tables_dir, "documents"), *vocabularies)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: identifiers of known form, counted and digested, and all spans."""
+    found = personal_data.personal_data(_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 leading principal components, each scaled to variance one."""
+    vectors = whitening.whole_numbers(_table(spark, tables_dir, "embeddings"), scale=64, offset=1_000_000)
+    return whitening.whitened(stored(vectors, "vectors"), size=16)
