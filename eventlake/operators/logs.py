@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ MAX_MESSAGE_PATTERN = r"^([^:]+):  max - (-?[0-9]+(?:\.[0-9]+)?)\n\z"
 DAY_MS = 24 * 60 * 60 * 1000
 
 
+def retention_start(as_of: str, days: int = 3) -> str:
+    """The UTC time `days` before `as_of`, as text; both begin with the date."""
+    return str(dt.datetime.fromisoformat(as_of) - dt.timedelta(days=days))
+
+
 def retained(log: DataFrame, as_of: str, days: int = 3) -> DataFrame:
     """Log events no older than `days` before `as_of` (newer events are kept too)."""
     cutoff = F.unix_millis(F.lit(as_of).cast("timestamp")) - F.lit(days * DAY_MS)
@@ -42,15 +49,3 @@ def max_prices_per_hour(log: DataFrame) -> DataFrame:
     return parsed.groupBy(
         "log_group", "ticker", F.date_trunc("hour", F.timestamp_millis("timestamp_ms")).alias("hour_start")
     ).agg(F.count(F.lit(1)).alias("messages"), F.max(F.col("price_text").cast("double")).alias("max_price"))
-
-
-def stamp(messages: DataFrame, group: str, stream: str, message_col: str = "message") -> DataFrame:
-    """Log rows for messages: group, stream, the message and its write time in epoch milliseconds."""
-    now = F.current_timestamp()
-    return messages.select(
-        F.lit(group).alias("log_group"),
-        F.lit(stream).alias("log_stream"),
-        F.col(message_col).alias("message"),
-        F.unix_millis(now).alias("timestamp_ms"),
-        F.to_date(now).cast("string").alias("day"),
-    )

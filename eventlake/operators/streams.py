@@ -130,6 +130,51 @@ def ordered_positions(df: DataFrame, order: str | list[str], partitions: int | N
     )
 
 
+def greatest_before(rows: DataFrame, order: str, value: str) -> DataFrame:
+    """For each distinct `order`, the greatest `value` among all rows that come strictly before it, as ``before``.
+
+    Rows equal in `order` are reduced to one first, so a value shared by many rows costs no more than others.
+    Ranges of `order` then run in parallel: each takes its own running maximum, and the maximum of all earlier
+    ranges, of which the driver holds one number each.
+    """
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    latest = rows.groupBy(order).agg(F.max(value).alias("_value"))
+    placed = latest.repartitionByRange(order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    reached = sorted(tuple(row) for row in placed.groupBy("_part").agg(F.max("_value")).collect())
+    earlier, most = [], None
+    for part, own_most in reached:
+        earlier.append((part, most))
+        most = own_most if most is None else max(most, own_most)
+    kind = placed.schema["_value"].dataType.simpleString()
+    starts = spark.createDataFrame(earlier, f"_part int, _earlier {kind}")
+    running = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        placed.withColumn("_running", F.max("_value").over(running))
+        .join(F.broadcast(starts), "_part")
+        .select(order, F.greatest("_running", "_earlier").alias("before"))
+    )
+
+
+def late_records(writes: DataFrame, every: str = "1 minute") -> DataFrame:
+    """Per shard and window of arrival: rows, those stored behind rows that arrived later, and their greatest lag.
+
+    `writes` has shard, arrival_ts and stored_at. A row's lag is how far the latest arrival among all rows
+    stored before it, of any shard, lies after its own. The greatest lag of all is the lateness allowance with
+    which a windowed stream loses no row.
+    """
+    micros = writes.select(
+        "shard", "arrival_ts", F.unix_micros("arrival_ts").alias("arrival"), F.unix_micros("stored_at").alias("stored")
+    )
+    lag = F.greatest(F.coalesce(F.col("before") - F.col("arrival"), F.lit(0)), F.lit(0))
+    lagging = micros.join(greatest_before(micros, "stored", "arrival"), "stored").withColumn("lag", lag)
+    return lagging.groupBy(F.window("arrival_ts", every).start.alias("window_start"), "shard").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("lag") > 0).alias("late_records"),
+        F.max("lag").alias("max_lag_us"),
+    )
+
+
 def read_shard(records: DataFrame, shard: int, batch_size: int = 25) -> DataFrame:
     """One shard's stored records in sequence order, numbered and cut into batches of `batch_size`.
 

@@ -11,12 +11,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators import approx, lake as ops
-from eventlake.operators.trips import classify_for_landing
+from eventlake.operators.delivery import delivered_lake_rows, delivery_errors, delivery_outcomes
+from eventlake.operators.trips import classify_for_landing, land_rows
 from eventlake.plans import maintenance
 from eventlake.plans.landing import LakeLayout, import_lake, land_batch
 from eventlake.session import checkpoint_root, new_work_dir
 from eventlake.sources import lake
+from eventlake.sources.landings import exists, mark
 from eventlake.sources.tables import read_table, table_path
+from eventlake.streaming.jobs import start_land_trips
+from eventlake.streaming.sinks import finish
+from eventlake.streaming.sources import table_stream
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,17 +87,21 @@ def dedupe_landed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.dedupe_by_trip(_landed(spark, tables_dir))
 
 
-def upsert_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lake after merging newly landed trips from the trip stream by trip id."""
-    records = read_table(spark, tables_dir, "trip_records").select("seq", "arrival_ts", "data")
+def _latest_streamed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One lake row per trip id of the trip stream.
+
+    Callers read it several times; checkpointing (to the shared checkpoint folder) parses the stream once.
+    """
+    records = read_table(spark, tables_dir, "trip_records").select("seq", "shard", "arrival_ts", "data")
     classified = classify_for_landing(records, keep_data=False)
-    new_rows = ops.latest_per_trip(
-        classified.where(classified["outcome"] == "landed").select("seq", "arrival_ts", *ops.LAKE_COLUMNS)
-    )
-    # The new rows feed both the anti join and the union; checkpointing them (to the shared
-    # checkpoint folder) parses the stream once and cuts the lineage.
+    landed = classified.where(classified["outcome"] == "landed")
     checkpoint_root(spark)
-    return ops.upsert(_landed(spark, tables_dir), new_rows.checkpoint(eager=True))
+    return ops.latest_per_trip(landed.select("seq", "shard", "arrival_ts", *ops.LAKE_COLUMNS)).checkpoint(eager=True)
+
+
+def upsert_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lake after merging newly landed trips from the trip stream by trip id."""
+    return ops.upsert(_landed(spark, tables_dir), _latest_streamed_trips(spark, tables_dir))
 
 
 def compact_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,6 +111,48 @@ def compact_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.partition_row_counts(spark.table(layout.table))
 
 
+def lake_file_sizes(spark: SparkSession, tables_dir: str, target_file_bytes: int = lake.TARGET_FILE_BYTES) -> DataFrame:
+    """Files per hour of the compacted lake and their stored sizes."""
+    _, layout = _lake_table(spark, tables_dir, "lake_file_sizes")
+    maintenance.compact(spark, layout.table, target_file_bytes)
+    return maintenance.file_sizes(spark, layout.table)
+
+
+def busy_pickup_areas(spark: SparkSession, tables_dir: str, most: int = 10) -> DataFrame:
+    """The busiest pickup areas for each hour of the day."""
+    return ops.busy_areas(_landed(spark, tables_dir), most)
+
+
+def keep_lake(spark: SparkSession, tables_dir: str, layout: LakeLayout) -> DataFrame:
+    """Bring a lake table up to date with everything that has arrived, and return it.
+
+    Lands the stored trips and the trip stream, merges repeated trips, compacts the table, lands the trips of
+    delivered batches and loads partitions. Each step leaves a mark in the table's storage, so running it again,
+    also after a failure halfway, completes what is missing and changes nothing else.
+    """
+    lake.create_lake_table(spark, layout.table, layout.location)
+    lake.append_once(_landed(spark, tables_dir), layout.table, "stored-trips")
+    stream = table_stream(spark, tables_dir, "trip_records")
+    finish(start_land_trips(spark, stream, layout, f"{layout.errors}-checkpoint", {"availableNow": True}))
+
+    merged = f"{layout.location}/_landings/merged"
+    if not exists(spark, merged):
+        maintenance.merge_trips(spark, layout.table, _latest_streamed_trips(spark, tables_dir))
+        maintenance.compact(spark, layout.table)
+        mark(spark, merged)
+
+    outcomes = delivery_outcomes(read_table(spark, tables_dir, "record_batches"), read_table(spark, tables_dir, "put_faults"))
+    lake.append_once(land_rows(delivered_lake_rows(outcomes)), layout.table, "delivered-batches")
+    lake.write_errors_once(delivery_errors(outcomes), f"{layout.errors}-deliveries", "delivered-batches")
+    lake.load_partitions(spark, layout.table)
+    return spark.table(layout.table)
+
+
+def maintain_trip_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip lake after landing by stream, merge, compaction and landing by batch."""
+    return keep_lake(spark, tables_dir, _fresh_layout(spark, "maintain_trip_lake"))
+
+
 def load_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per partition that the lake table lists after a batch backfill of the trip stream."""
     layout = _fresh_layout(spark, "load_partitions")
@@ -197,3 +248,19 @@ FROM (
   FROM landed_trips WHERE trip_id IS NOT NULL)
 WHERE r = 1
 """
+
+BUSIEST_AREAS_SQL = """
+WITH trips AS (SELECT DISTINCT * FROM landed_trips),
+areas AS (
+  SELECT hour(pickup_datetime AT TIME ZONE 'UTC')::INT AS hour_of_day,
+    floor(pickup_latitude::VARCHAR::DECIMAL(38,20) * 100)::INT AS lat_cell,
+    floor(pickup_longitude::VARCHAR::DECIMAL(38,20) * 100)::INT AS lon_cell,
+    count(*) AS trips, sum(total_amount::DECIMAL(38,2))::DOUBLE AS total_amount
+  FROM trips
+  WHERE pickup_datetime IS NOT NULL AND pickup_latitude <> 0 AND pickup_longitude <> 0
+    AND abs(pickup_latitude) <= 90 AND abs(pickup_longitude) <= 180
+  GROUP BY ALL)
+SELECT hour_of_day, rank::INT AS rank, lat_cell, lon_cell, trips, total_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour_of_day ORDER BY trips DESC, lat_cell, lon_cell) AS rank FROM areas)
+WHERE rank <= 10
+"""

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators import logs as L
+from eventlake.sources.lake import ensure_database
 from eventlake.sources.tables import read_table
+from eventlake.streaming.sinks import append_to_log, create_log_table, delete_expired_events
 
 # The time at which retention is applied in the retention report.
 DEFAULT_AS_OF = "2026-01-05 15:00:00"
 
 
 def log_retention(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 3) -> DataFrame:
-    """Log events kept by a three-day retention at `as_of`."""
-    return L.retained(read_table(spark, tables_dir, "log_events"), as_of, days)
+    """The stored log after events older than three days before `as_of` are deleted from it."""
+    events = read_table(spark, tables_dir, "log_events")
+    ensure_database(spark, "eventlake")
+    table = f"eventlake.log_{uuid.uuid4().hex[:12]}"
+    create_log_table(spark, table, events)
+    append_to_log(events, table, "log_events")
+    delete_expired_events(spark, table, as_of, days)
+    return spark.table(table).select(*L.LOG_COLUMNS)
 
 
 def dedupe_log_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -120,6 +120,11 @@ def read_shard(spark: SparkSession, tables_dir: str, shard: int = 5, batch_size:
     return streams.read_shard(_records(spark, tables_dir), shard, batch_size)
 
 
+def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shard and minute, the records stored behind later ones, to size the streams' lateness allowance."""
+    return streams.late_records(read_table(spark, tables_dir, "trip_writes"))
+
+
 def discover_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per top-level payload field: presence, nulls, kinds, longest text, numeric range."""
     return schema.discover_schema(_records(spark, tables_dir))
@@ -212,3 +217,16 @@ def landing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("outcome") == "error").alias("errors"),
         F.count(F.lit(1)).alias("records"),
     )
+
+LATE_RECORDS_SQL = """
+WITH stored AS (SELECT stored_at, max(epoch_us(arrival_ts)) AS latest FROM trip_writes GROUP BY 1),
+earlier AS (
+  SELECT stored_at, max(latest) OVER (ORDER BY stored_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM stored),
+lagging AS (
+  SELECT shard, arrival_ts, greatest(coalesce(before - epoch_us(arrival_ts), 0), 0) AS lag
+  FROM trip_writes JOIN earlier USING (stored_at))
+SELECT make_timestamp(epoch_us(arrival_ts) // 60000000 * 60000000) AS window_start, shard, count(*) AS records,
+  count(*) FILTER (WHERE lag > 0) AS late_records, max(lag) AS max_lag_us
+FROM lagging GROUP BY ALL
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions.text import PARTITION_COLUMNS
+from eventlake.sources.landings import land
 
 # Lake schema: ten typed trip columns, then the four string partition columns.
 LAKE_SCHEMA = T.StructType(
@@ -85,42 +86,63 @@ def load_partitions(spark: SparkSession, table: str) -> None:
 
     Listed hours keep the folder that the catalog names, so hours rewritten by maintenance stay so.
     """
-    _check_name(table)
-    location = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()["data_type"]
-    listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    listed = {hour_folder(values) for values in listed_hours(spark, table)}
     try:
-        found = read_lake(spark, location).select(*PARTITION_COLUMNS).distinct().collect()
+        found = read_lake(spark, table_location(spark, table)).select(*PARTITION_COLUMNS).distinct().collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         found = []
-    names = {"/".join(f"{name}={row[name]}" for name in PARTITION_COLUMNS): row.asDict() for row in found}
-    new = [f"PARTITION ({partition_spec(values)})" for name, values in sorted(names.items()) if name not in listed]
-    if new:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(new)}")
+    add_hours(spark, table, [row.asDict() for row in found if hour_folder(row.asDict()) not in listed])
+
+
+def table_location(spark: SparkSession, table: str, values: dict | None = None) -> str:
+    """The folder of a table, or of one of its listed hours."""
+    hour = f" PARTITION ({partition_spec(values)})" if values else ""
+    described = spark.sql(f"DESCRIBE FORMATTED {_check_name(table)}{hour}").where("col_name = 'Location'")
+    return described.first()["data_type"].rstrip("/")
+
+
+def hour_folder(values: dict) -> str:
+    """One hour's folder below its table: year=/month=/day=/hour=."""
+    return "/".join(f"{name}={values[name]}" for name in PARTITION_COLUMNS)
 
 
-def append_to_table(rows: DataFrame, table: str) -> None:
-    """Append lake rows through the table: each goes to its hour's current folder, new hours are registered."""
-    rows.select(*LAKE_SCHEMA.fieldNames()).hint("rebalance", *PARTITION_COLUMNS).write.insertInto(_check_name(table))
+def listed_hours(spark: SparkSession, table: str) -> list[dict]:
+    """The hours that the catalog lists for a table."""
+    rows = spark.sql(f"SHOW PARTITIONS {_check_name(table)}").collect()
+    return [dict(part.split("=", 1) for part in row[0].split("/")) for row in rows]
 
 
-def write_lake(rows: DataFrame, location: str, mode: str = "append", max_records_per_file: int | None = None) -> None:
-    """Write lake rows as Parquet under ``year=/month=/day=/hour=`` folders.
+def add_hours(spark: SparkSession, table: str, hours: list[dict]) -> None:
+    """List hours at their own folders, in one step; those listed already stay as they are."""
+    if hours:
+        partitions = " ".join(f"PARTITION ({partition_spec(values)})" for values in hours)
+        spark.sql(f"ALTER TABLE {_check_name(table)} ADD IF NOT EXISTS {partitions}")
 
-    A rebalance hint clusters rows by partition so each task writes few files per hour, while
-    adaptive execution splits an hour that holds far more rows than the others.
+
+def append_once(rows: DataFrame, table: str, name: str, max_records_per_file: int = 0) -> bool:
+    """Append lake rows to a table as the landing `name`; False if it had landed before.
+
+    Each row goes to the folder that the table now uses for its hour, so landings go on after maintenance
+    has moved an hour. New hours are listed.
     """
-    writer = rows.hint("rebalance", *PARTITION_COLUMNS).write.mode(mode).partitionBy(*PARTITION_COLUMNS)
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.parquet(location)
+    spark = rows.sparkSession
+
+    def prepare(hours: list[dict]) -> dict[str, str]:
+        listed = {hour_folder(values) for values in listed_hours(spark, table)}
+        add_hours(spark, table, [values for values in hours if hour_folder(values) not in listed])
+        return {hour_folder(values): table_location(spark, table, values) for values in hours}
+
+    lake_rows = rows.select(*LAKE_SCHEMA.fieldNames())
+    landed = land(lake_rows, table_location(spark, table), name, PARTITION_COLUMNS, prepare, max_records_per_file)
+    spark.catalog.refreshTable(table)
+    return landed
 
 
-def write_errors(rows: DataFrame, location: str, mode: str = "append") -> None:
-    """Write error rows, original bytes kept, under ``error_type=/year=/month=/day=/hour=``."""
-    keys = ["error_type", *PARTITION_COLUMNS]
-    rows.hint("rebalance", *keys).write.mode(mode).partitionBy(*keys).parquet(location)
+def write_errors_once(rows: DataFrame, location: str, name: str) -> bool:
+    """Add error rows, original bytes kept, under ``error_type=/year=/month=/day=/hour=``, as the landing `name`."""
+    return land(rows, location, name, ["error_type", *PARTITION_COLUMNS])
 
 
 def scan_file(spark: SparkSession, path: str) -> DataFrame:

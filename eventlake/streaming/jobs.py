@@ -12,16 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.text import PARTITION_COLUMNS
 from eventlake.operators import anomaly as A
 from eventlake.operators import delivery as D
 from eventlake.operators import ticks as TK
 from eventlake.operators import trips as TR
 from eventlake.operators import windows as W
 from eventlake.operators.streams import read_from
-from eventlake.plans.landing import LakeLayout
+from eventlake.plans.landing import LakeLayout, land_batch
 from eventlake.sources import lake
+from eventlake.sources.landings import land
+from eventlake.streaming.sources import JSON_OPTIONS
 from eventlake.streaming.sinks import (
+    append_to_log,
+    as_records,
     create_log_table,
     drop_expired_log_days,
     once_per_batch,
@@ -42,32 +45,21 @@ def _cp(checkpoint: str, name: str) -> str:
 
 def start_land_trips(
     spark: SparkSession, records: DataFrame, layout: LakeLayout, checkpoint: str, trigger: dict = LAKE_TRIGGER
-) -> list:
-    """Land a record stream: lake rows and error rows as two exactly-once Parquet file sinks.
+):
+    """Land a record stream in a lake table and its error output, each micro-batch once.
 
-    The lake table is declared before the stream starts so that partition values stay strings;
-    call ``register_new_partitions`` (or ``lake.load_partitions``) to make new hours queryable.
+    Micro-batches land as batch jobs do, through the table, so a stream, backfills and maintenance share one
+    table as long as they take turns. New hours can be queried at once.
     """
     lake.create_lake_table(spark, layout.table, layout.location)
-    classified = TR.classify_for_landing(records)
-    landed = start_query(
-        TR.land_rows(classified),
-        f"land_trips_lake_{os.path.basename(checkpoint)}",
-        _cp(checkpoint, "lake"),
-        trigger,
-        path=layout.location,
-        partition_by=PARTITION_COLUMNS,
-        options={"maxRecordsPerFile": LAKE_MAX_RECORDS_PER_FILE},
-    )
-    errors = start_query(
-        TR.error_rows(classified),
-        f"land_trips_errors_{os.path.basename(checkpoint)}",
-        _cp(checkpoint, "errors"),
-        trigger,
-        path=layout.errors,
-        partition_by=["error_type", *PARTITION_COLUMNS],
+
+    def write(batch: DataFrame, name: str) -> None:
+        land_batch(batch.sparkSession, batch, layout, name=name, max_records_per_file=LAKE_MAX_RECORDS_PER_FILE)
+
+    return start_query(
+        records, f"land_trips_{os.path.basename(checkpoint)}", checkpoint, trigger,
+        foreach_batch=once_per_batch(spark, checkpoint, write),
     )
-    return [landed, errors]
 
 
 def start_trip_statistics(
@@ -82,12 +74,12 @@ def start_trip_statistics(
     trips = decoded.select("arrival_ts", TR.sql_counted(decoded).alias("_counted"), *TR.trip_columns())
     stats = W.trip_statistics(trips, "2 seconds", counted=F.col("_counted"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.orderBy("window_start").write.mode("append").parquet(output)
+    def write(batch: DataFrame, name: str) -> None:
+        land(batch.orderBy("window_start"), output, name)
 
     return start_query(
         stats, f"trip_statistics_{os.path.basename(checkpoint)}", checkpoint, trigger,
-        foreach_batch=once_per_batch(_cp(checkpoint, "_written"), write),
+        foreach_batch=once_per_batch(spark, checkpoint, write),
     )
 
 
@@ -97,8 +89,7 @@ def start_ticker_counts(
     """Tick counts per ticker and 5-second window, written as lines and as key-"0" records."""
     ticks = TK.parse_ticks(records.withWatermark("arrival_ts", lateness))
     counts = TK.ticker_counts(ticks, keep_all=True)
-    out = counts.select("*", F.lit("0").alias("partition_key"), F.encode("line", "UTF-8").alias("data"))
-    return start_query(out, f"ticker_counts_{os.path.basename(checkpoint)}", checkpoint, trigger, path=output)
+    return start_query(as_records(counts), f"ticker_counts_{os.path.basename(checkpoint)}", checkpoint, trigger, path=output)
 
 
 def start_ticker_min(
@@ -117,11 +108,10 @@ def start_ticker_min(
     """
     ticks = TK.parse_ticks(records.withWatermark("arrival_ts", lateness))
     mins = TK.ticker_min_lines(ticks, parallelism, keep_all=True)
-    out = mins.select("*", F.lit("0").alias("partition_key"), F.encode("line", "UTF-8").alias("data"))
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(parallelism))
     try:
-        return start_query(out, f"ticker_min_{os.path.basename(checkpoint)}", checkpoint, trigger, path=output)
+        return start_query(as_records(mins), f"ticker_min_{os.path.basename(checkpoint)}", checkpoint, trigger, path=output)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
@@ -140,7 +130,6 @@ def start_ticker_max_to_log(
     spark: SparkSession,
     records: DataFrame,
     log_table: str,
-    log_location: str,
     checkpoint: str,
     trigger: dict = LOG_TRIGGER,
     lateness: str = "40 seconds",
@@ -150,30 +139,23 @@ def start_ticker_max_to_log(
 ):
     """Sliding 10-second maximum per ticker as stamped log messages, with three-day retention.
 
-    Each micro-batch is written in full (no message of a finished batch is lost), at most 10,000
-    messages per file; day partitions older than the retention are then unregistered.
+    Each micro-batch is written in full and once, at most 10,000 messages per file; day partitions older
+    than the retention are then deleted.
     """
-    create_log_table(spark, log_table, log_location)
     ticks = TK.parse_ticks(records.withWatermark("arrival_ts", lateness))
-    messages = TK.ticker_max_messages(ticks, keep_all=True)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.select(
-            "window_start", "ticker", "max_price",
-            F.lit(group).alias("log_group"), F.lit(stream).alias("log_stream"), "message",
-            F.unix_millis(F.current_timestamp()).alias("timestamp_ms"),
-            F.to_date(F.current_timestamp()).cast("string").alias("day"),
-        )
-        stamped.write.mode("append").option("maxRecordsPerFile", LOG_MAX_RECORDS_PER_FILE).partitionBy(
-            "day"
-        ).parquet(log_location)
-        spark.sql(f"MSCK REPAIR TABLE {log_table} ADD PARTITIONS")
-        today = spark.range(1).select(F.current_date().cast("string")).first()[0]
-        drop_expired_log_days(spark, log_table, today, retention_days)
+    messages = TK.ticker_max_messages(ticks, keep_all=True).select(
+        "window_start", "ticker", "max_price", F.lit(group).alias("log_group"), F.lit(stream).alias("log_stream"), "message"
+    )
+    create_log_table(spark, log_table, messages)
+
+    def write(batch: DataFrame, name: str) -> None:
+        append_to_log(batch.withColumn("timestamp_ms", F.unix_millis(F.current_timestamp())), log_table, name, LOG_MAX_RECORDS_PER_FILE)
+        today = batch.sparkSession.range(1).select(F.current_date().cast("string")).first()[0]
+        drop_expired_log_days(batch.sparkSession, log_table, today, retention_days)
 
     return start_query(
         messages, f"ticker_max_to_log_{os.path.basename(checkpoint)}", checkpoint, trigger,
-        foreach_batch=once_per_batch(_cp(checkpoint, "_written"), write),
+        foreach_batch=once_per_batch(spark, checkpoint, write),
     )
 
 
@@ -183,6 +165,15 @@ def start_copy(spark: SparkSession, records: DataFrame, output: str, checkpoint:
     return start_query(copied, f"copy_{os.path.basename(checkpoint)}", checkpoint, trigger, path=output)
 
 
+def start_file_copy(
+    records: DataFrame, output: str, checkpoint: str, trigger: dict, fmt: str = "json", options: dict | None = JSON_OPTIONS
+):
+    """Write every record of a stream unchanged to files of any format Spark writes, each record once."""
+    return start_query(
+        records, f"file_copy_{os.path.basename(checkpoint)}", checkpoint, trigger, path=output, format=fmt, options=options or {}
+    )
+
+
 def start_fan_out(
     spark: SparkSession, source: str, read, consumers: list[str], output: str, checkpoint: str, trigger: dict
 ) -> dict:
@@ -214,30 +205,32 @@ def start_deliver(
     output: str,
     checkpoint: str,
     trigger: dict,
-    client_factory=D.TableClient,
+    client_factory,
     sleep=None,
     fail_on_failed: bool = False,
+    strict: bool = False,
 ):
     """Run the delivery handler over arriving batches through an injected client; report once.
 
     `client_factory(answers_for_batch)` builds the service client on the executor and `sleep` is
     called with each backoff wait; `answers` (recorded failures) may stand in for the service. A
     batch interrupted by a stop is processed again in full at restart and written once. With
-    `fail_on_failed`, a micro-batch holding a 'failed' record raises after writing, so the stream
-    stops and the batch is delivered again on restart.
+    `fail_on_failed`, a micro-batch holding a 'failed' record raises before its outcomes are written, so
+    the stream stops and the batch is delivered again on restart; with `strict`, a record that can't be used
+    fails its whole batch before anything of it is sent.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        outcomes = D.deliver_with_client(batch, client_factory, sleep, answers=answers).persist()
+    def write(batch: DataFrame, name: str) -> None:
+        outcomes = D.deliver_with_client(batch, client_factory, sleep, answers=answers, strict=strict).persist()
         try:
-            outcomes.write.mode("append").parquet(output)
-            if fail_on_failed and outcomes.where(F.col("outcome") == "failed").limit(1).count():
-                raise RuntimeError(f"micro-batch {batch_id} has records that failed delivery")
+            if fail_on_failed and not outcomes.where(F.col("outcome") == "failed").isEmpty():
+                raise RuntimeError(f"micro-batch {name} has records that failed delivery")
+            land(outcomes, output, name)
         finally:
             outcomes.unpersist()
 
     return start_query(
         batches, f"deliver_{os.path.basename(checkpoint)}", checkpoint, trigger,
-        foreach_batch=once_per_batch(_cp(checkpoint, "_written"), write),
+        foreach_batch=once_per_batch(spark, checkpoint, write),
     )
 
 
@@ -253,20 +246,12 @@ def start_trip_anomalies(
     partial = A.stateful_scores(statistics, A.MEASURES, "window_start", **forest)
     trees = forest.get("trees", A.DEFAULT_TREES)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, name: str) -> None:
         scored = A.combine_partial_scores(batch, A.MEASURES, "window_start", trees)
         out = scored.withColumn("anomaly_explanation", A.explanation()).withColumn("resolution", F.lit(A.RESOLUTION))
-        out.orderBy(F.date_trunc("second", "window_start"), F.desc("anomaly_score")).drop("attribution").write.mode(
-            "append"
-        ).parquet(output)
+        land(out.orderBy(F.date_trunc("second", "window_start"), F.desc("anomaly_score")).drop("attribution"), output, name)
 
     return start_query(
         partial, f"trip_anomalies_{os.path.basename(checkpoint)}", checkpoint, trigger,
-        foreach_batch=once_per_batch(_cp(checkpoint, "_written"), write),
+        foreach_batch=once_per_batch(spark, checkpoint, write),
     )
-
-
-def register_new_partitions(spark: SparkSession, table: str) -> None:
-    """Make hours written by a running lake stream visible to table readers."""
-    lake.load_partitions(spark, table)
-

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.session import is_local, plain_local
+from eventlake.operators.logs import retention_start
+from eventlake.session import new_work_dir, plain_local
+from eventlake.sources.lake import ensure_database, table_location
+from eventlake.sources.landings import land, lasting_name
 
 
 def start_query(df: DataFrame, name: str, checkpoint: str, trigger: dict, output_mode: str = "append", **sink):
@@ -28,71 +32,81 @@ def start_query(df: DataFrame, name: str, checkpoint: str, trigger: dict, output
     return writer.format(sink.get("format", "parquet")).start(sink["path"])
 
 
-def once_per_batch(marker_dir: str, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a batch writer so that a batch replayed after a restart is not written twice.
+def finish(query) -> None:
+    """Wait until a query with an ending trigger is done; its failure is raised here."""
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
 
-    A marker per batch id is written after the batch's output; a replayed batch with a marker is
-    skipped. The marker folder lives beside the query's checkpoint: plain files on a local or
-    mounted folder, a small text table written by Spark on other storage.
-    """
-    marker_dir = plain_local(marker_dir)
-    local = is_local(marker_dir)
-    if local:
-        os.makedirs(marker_dir, exist_ok=True)
-
-    def done(spark: SparkSession, batch_id: int) -> bool:
-        if local:
-            return os.path.exists(os.path.join(marker_dir, f"{batch_id}.done"))
-        try:
-            return spark.read.text(f"{marker_dir}/{batch_id}.done").count() > 0
-        except Exception:
-            return False
-
-    def mark(spark: SparkSession, batch_id: int) -> None:
-        if local:
-            with open(os.path.join(marker_dir, f"{batch_id}.done"), "w") as f:
-                f.write("done\n")
-        else:
-            spark.createDataFrame([("done",)], "value string").coalesce(1).write.mode("overwrite").text(
-                f"{marker_dir}/{batch_id}.done"
-            )
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if done(spark, batch_id):
-            return
-        write(batch, batch_id)
-        mark(spark, batch_id)
 
-    return run
+def once_per_batch(
+    spark: SparkSession, checkpoint: str, write: Callable[[DataFrame, str], None]
+) -> Callable[[DataFrame, int], None]:
+    """A batch writer that gives each micro-batch a name that is unique and stays the same when it is replayed.
 
+    `write` takes (batch, name) and lands the batch under that name, so that a replay adds nothing.
+    """
+    stream = lasting_name(spark, checkpoint)
+    return lambda batch, batch_id: write(batch, f"{stream}-{batch_id:09d}")
 
-def records_envelope(df: DataFrame, key: str = "0", line_col: str = "line") -> DataFrame:
-    """Text lines as output-stream records: the UTF-8 bytes under a fixed partition key."""
-    return df.select(F.lit(key).alias("partition_key"), F.encode(F.col(line_col), "UTF-8").alias("data"))
 
+def create_log_table(spark: SparkSession, table: str, messages: DataFrame) -> None:
+    """Create the log table if absent: the columns of `messages`, timestamp_ms, and partitions by day.
 
-def create_log_table(spark: SparkSession, table: str, location: str) -> None:
-    """Create the log table (partitioned by day) if absent."""
+    The catalog owns its files, so that dropping a day deletes them.
+    """
     if "." in table:
-        from eventlake.sources.lake import ensure_database
-
         ensure_database(spark, table.split(".")[0])
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} (log_group string, log_stream string, message string, "
-        f"timestamp_ms bigint, day string) USING parquet PARTITIONED BY (day) LOCATION '{location}'"
-    )
+    fields = [(f.name, f.dataType.simpleString()) for f in messages.schema if f.name != "timestamp_ms"]
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in [*fields, ("timestamp_ms", "bigint"), ("day", "string")])
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (day)")
+
+
+def append_to_log(messages: DataFrame, table: str, name: str, max_records_per_file: int = 0) -> bool:
+    """Append messages to their days of the log, as the landing `name`; False if it had landed before."""
+    spark = messages.sparkSession
+    stored = [column for column in spark.table(table).columns if column != "day"]
+    rows = messages.select(*stored, F.to_date(F.timestamp_millis("timestamp_ms")).cast("string").alias("day"))
+
+    def add_days(days: list[dict]) -> dict[str, str]:
+        if days:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"PARTITION (day='{row['day']}')" for row in days))
+        return {}
+
+    landed = land(rows, table_location(spark, table), name, ["day"], add_days, max_records_per_file)
+    spark.catalog.refreshTable(table)
+    return landed
 
 
 def drop_expired_log_days(spark: SparkSession, table: str, as_of_day: str, days: int = 3) -> None:
-    """Unregister log day partitions older than `days` before `as_of_day` (files stay in place)."""
+    """Delete log days older than `days` before `as_of_day`, with their files."""
+    oldest = str(dt.date.fromisoformat(as_of_day) - dt.timedelta(days=days))
     for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
         day = row[0].split("=", 1)[1]
-        cutoff = spark.range(1).select(F.date_sub(F.lit(as_of_day).cast("date"), days).cast("string")).first()[0]
-        if day < cutoff:
+        if day < oldest:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (day='{day}')")
 
 
+def delete_expired_events(spark: SparkSession, table: str, as_of: str, days: int = 3) -> None:
+    """Delete log events older than `days` before `as_of` from the stored log; its oldest day is rewritten."""
+    first = retention_start(as_of, days)
+    drop_expired_log_days(spark, table, as_of[:10], days)
+    oldest = spark.table(table).where((F.col("day") == first[:10]))
+    kept = oldest.where(F.col("timestamp_ms") >= F.unix_millis(F.lit(first).cast("timestamp")))
+    copy = f"{new_work_dir(spark, 'log-day')}/kept"
+    kept.write.parquet(copy)
+    rows = spark.read.schema(kept.schema).parquet(copy).drop("day")
+    if first[:10] in {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}:
+        rows.createOrReplaceTempView("_kept_log_events")
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day='{first[:10]}') SELECT * FROM _kept_log_events")
+        spark.catalog.dropTempView("_kept_log_events")
+
+
+def as_records(rows: DataFrame, key: str = "0") -> DataFrame:
+    """Add what each row's line is on an output stream: its UTF-8 bytes under a fixed partition key."""
+    return rows.select("*", F.lit(key).alias("partition_key"), F.encode("line", "UTF-8").alias("data"))
+
+
 def write_lines(df: DataFrame, path: str, line_col: str = "line", mode: str = "append") -> None:
     """Write one text line per row; the text writer ends each line with exactly one newline."""
     df.select(F.col(line_col).alias("value")).write.mode(mode).text(path)

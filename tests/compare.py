@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["trip_records", "tick_records", "record_batches", "put_faults", "landed_trips", "log_events"]
+TABLES = ["trip_records", "trip_writes", "tick_records", "record_batches", "put_faults", "landed_trips", "log_events"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> pd.DataFrame:
