@@ -11,9 +11,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators import approx, lake as ops
-from eventlake.operators.delivery import delivered_lake_rows, delivery_errors, delivery_outcomes
+from eventlake.operators.delivery import delivered_lake_rows, delivery_errors
 from eventlake.operators.trips import classify_for_landing, land_rows
 from eventlake.plans import maintenance
+from eventlake.plans.delivery_reports import stored_outcomes
 from eventlake.plans.landing import LakeLayout, import_lake, land_batch
 from eventlake.session import checkpoint_root, new_work_dir
 from eventlake.sources import lake
@@ -141,7 +142,7 @@ def keep_lake(spark: SparkSession, tables_dir: str, layout: LakeLayout) -> DataF
         maintenance.compact(spark, layout.table)
         mark(spark, merged)
 
-    outcomes = delivery_outcomes(read_table(spark, tables_dir, "record_batches"), read_table(spark, tables_dir, "put_faults"))
+    outcomes = stored_outcomes(read_table(spark, tables_dir, "record_batches"), read_table(spark, tables_dir, "put_faults"))
     lake.append_once(land_rows(delivered_lake_rows(outcomes)), layout.table, "delivered-batches")
     lake.write_errors_once(delivery_errors(outcomes), f"{layout.errors}-deliveries", "delivered-batches")
     lake.load_partitions(spark, layout.table)
