@@ -1,9 +1,10 @@
 """Toxicity scores from compression: words that a toxic dictionary shortens more than an ordinary one.
 
-The ordinary Zstandard dictionary is trained on ordinary text; the toxic one also holds the words and
-word beginnings most typical of toxic text. Every word is compressed with both. The shares of a text's
-words that the toxic one shortens by one byte, two and so on become a probability by a logistic curve fitted
-to the labelled documents; words that begin like a typical one or contain it weigh by themselves, as they tell more.
+The ordinary Zstandard dictionary is trained on ordinary text; the toxic one also holds the words and word
+beginnings most typical of toxic text. Every word is compressed with both, and the words that the toxic one shortens
+by one byte, two and so on are counted in overlapping windows of a text. The fullest windows count, so that a toxic
+passage is found in a text of any length. A logistic curve fitted to labelled texts turns the counts into a
+probability; it is fitted to joined texts as well, so that long ordinary texts do not score high by their length.
 """
 
 from __future__ import annotations
@@ -21,13 +22,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WINDOW = re.compile(r"\w\S{0,47}")  # compressed at once: a word, or a piece of a very long one
-FIRST_LETTERS = 3  # by which a word begins like a typical one
+PIECE = re.compile(r"\w\S{0,47}")  # compressed at once: a word, or a piece of a very long one
+WINDOW_WORDS = 120
 REMEMBERED = 1 << 18  # words whose saving a task keeps
 SAVINGS = range(1, 9)  # bytes from which words are counted
-SPREAD = 20  # words added to every text's length, so that one word does not decide a short text
-COMMON_PART = 8192  # bytes of the ordinary dictionary
-TYPICAL_DOCUMENTS = 5  # toxic ones at least that must hold a word that is typical of them
+JOINED = 4  # texts joined to one for the curve
+AKIN = 100  # set apart the savings of words like a typical one
+COMMON_PART = 512  # bytes of the ordinary dictionary
+FIRST_LETTERS = 3  # by which a word begins like a typical one
+TYPICAL_DOCUMENTS = 5, 0.01  # toxic texts, and share of them, that must hold a word that is typical of them
 SAMPLE_DOCUMENTS = 3000  # labelled documents of each class that training reads at most
 
 # Two bytes for each byte of text, so that a match of a few letters saves more than it costs to write.
@@ -36,20 +39,21 @@ _CODES = np.random.default_rng(7).permutation(1 << 16)[:256].astype(np.uint16)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, a pattern of words like typical ones, and the logistic curve; small enough to ship with each task."""
+    """Two dictionaries and the logistic curve; small enough to ship with each task."""
 
     toxic: bytes
     ordinary: bytes
     akin: re.Pattern[str]
-    slopes: tuple[float, ...]  # one for each share
+    slopes: tuple[float, ...]
     offset: float
 
     def scorer(self) -> Callable[[pa.Array], np.ndarray]:
         saving = _saving(self.toxic, self.ordinary, self.akin)
 
         def scores(column: pa.Array) -> np.ndarray:
-            shares = np.array([_shares(text.as_py(), saving) for text in column]).reshape(-1, len(self.slopes))
-            return 1 / (1 + np.exp(-np.clip(shares @ np.array(self.slopes) + self.offset, -30, 30)))
+            fullest = np.array([_fullest_windows(_savings(text.as_py(), saving)) for text in column])
+            logits = fullest.reshape(-1, len(self.slopes)) @ np.array(self.slopes) + self.offset
+            return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
         return scores
 
@@ -58,8 +62,8 @@ def _wide(text: str) -> bytes:
     return _CODES[np.frombuffer(text.encode(), np.uint8)].tobytes()
 
 
-def _saving(toxic: bytes, ordinary: bytes, akin: re.Pattern[str]) -> Callable[[str], tuple[int, bool]]:
-    """How many bytes shorter a word becomes with the toxic dictionary, and whether it matches `akin`."""
+def _saving(toxic: bytes, ordinary: bytes, akin: re.Pattern[str]) -> Callable[[str], int]:
+    """How many bytes shorter a word becomes with the toxic dictionary; `AKIN` more if the word matches `akin`."""
     by_toxic, by_ordinary = (
         zstandard.ZstdCompressor(
             level=5,
@@ -71,22 +75,27 @@ def _saving(toxic: bytes, ordinary: bytes, akin: re.Pattern[str]) -> Callable[[s
     )
 
     @lru_cache(REMEMBERED)
-    def compared(word: str) -> tuple[int, bool]:
+    def compared(word: str) -> int:
         data = _wide(f" {word} ")
-        return len(by_ordinary(data)) - len(by_toxic(data)), akin.search(word) is not None
+        return max(len(by_ordinary(data)) - len(by_toxic(data)), 0) + AKIN * (akin.search(word) is not None)
 
     return compared
 
 
-def _shares(text: str | None, saving: Callable[[str], tuple[int, bool]]) -> np.ndarray:
-    """Logarithms of the percentages of words that save as much as each of `SAVINGS`: first those akin to a typical word."""
-    saved = Counter(map(saving, WINDOW.findall((text or "").lower())))
-    above = np.array([
-        sum(n for (size, alike), n in saved.items() if alike == typical and size >= least)
-        for typical in (True, False)
-        for least in SAVINGS
-    ])
-    return np.log1p(100 * above / (saved.total() + SPREAD))
+def _savings(text: str | None, saving: Callable[[str], int]) -> np.ndarray:
+    return np.fromiter(map(saving, PIECE.findall((text or "").lower())), np.int64)
+
+
+def _fullest_windows(savings: np.ndarray) -> np.ndarray:
+    """How many words of the fullest window save as much as each of `SAVINGS`, first among those akin to a typical
+    word, and the text's length, all as logarithms."""
+    most = []
+    for words in (np.flatnonzero(savings > AKIN), np.flatnonzero((savings > 0) & (savings < AKIN))):
+        for least in SAVINGS:
+            words = words[savings[words] % AKIN >= least]
+            ends = np.searchsorted(words, words + WINDOW_WORDS)
+            most.append(int((ends - np.arange(len(words))).max(initial=0)))
+    return np.log1p([*most, len(savings) / WINDOW_WORDS])
 
 
 def _document_counts(texts: list[str]) -> Counter:
@@ -110,10 +119,11 @@ def _document_counts(texts: list[str]) -> Counter:
 def _typical_words(bad: list[str], good: list[str]) -> list[str]:
     """Words and beginnings that many toxic and few ordinary texts hold, the most telling first."""
     in_bad, in_good = _document_counts(bad), _document_counts(good)
+    fewest = max(TYPICAL_DOCUMENTS[0], TYPICAL_DOCUMENTS[1] * in_bad[""])
     odds = {
         word: math.log((n + 0.5) / in_bad[""]) - math.log((in_good[word] + 0.5) / in_good[""])
         for word, n in in_bad.items()
-        if word and n >= TYPICAL_DOCUMENTS
+        if word and n >= fewest
     }
     typical: list[str] = []
     for word in sorted(odds, key=lambda word: (-odds[word] * math.sqrt(in_bad[word]), -len(word), word)):
@@ -127,22 +137,28 @@ def train(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     bad = [text for text, label in zip(texts, toxic, strict=True) if label]
     good = [text for text, label in zip(texts, toxic, strict=True) if not label]
     if not bad or not good:
-        return ToxicityModel(b"\0" * 8, b"\0" * 8, re.compile("(?!)"), (0.0,) * 2 * len(SAVINGS), 5.0 if bad else -5.0)
+        return ToxicityModel(b"\0" * 8, b"\0" * 8, re.compile("(?!)"), (0.0,) * (2 * len(SAVINGS) + 1), 5.0 if bad else -5.0)
     ordinary = _CODES[np.frombuffer(_common_part("\n".join(good).lower().encode()), np.uint8)].tobytes()
     typical = _typical_words(bad, good)
     dictionary = _wide(f" {' '.join(typical)} ") + ordinary
     alike = [f"^{re.escape(word[:FIRST_LETTERS])}" for word in typical] + [re.escape(word.strip()) for word in typical if word[-1] == " "]
     akin = re.compile("|".join(alike) or "(?!)")
     saving = _saving(dictionary, ordinary, akin)
-    shares = np.array([_shares(text, saving) for text in texts])
-    *slopes, offset = _logistic(shares, np.array(toxic, dtype=float)).tolist()
+    saved = [_savings(text, saving) for text in texts]
+    clean = [savings for savings, label in zip(saved, toxic, strict=True) if not label]
+    draws = np.random.default_rng(3).integers(len(clean), size=(len(saved), JOINED - 1))
+    joined = [np.concatenate([savings, *(clean[n] for n in others)]) for savings, others in zip(saved, draws, strict=True)]
+    fullest = np.array([_fullest_windows(savings) for savings in saved + joined])
+    *slopes, offset = _logistic(fullest, np.array([*toxic, *toxic], dtype=float)).tolist()
     return ToxicityModel(dictionary, ordinary, akin, tuple(slopes), offset)
 
 
 def _common_part(ordinary: bytes) -> bytes:
-    samples = [ordinary[at : at + 192] for at in range(0, min(len(ordinary), 4_000_000), 192)]
+    """A dictionary trained on pieces from all over the ordinary text."""
+    step = max(192, len(ordinary) // 20_000)
+    samples = [ordinary[at : at + 192] for at in range(0, len(ordinary), step)]
     try:
-        return zstandard.train_dictionary(COMMON_PART, samples).as_bytes()[-COMMON_PART * 3 // 4 :]
+        return zstandard.train_dictionary(2 * COMMON_PART, samples).as_bytes()[-COMMON_PART:]
     except zstandard.ZstdError:  # too little text to train on: use it as it is
         return ordinary[:COMMON_PART] or b"\0" * 8
 

@@ -176,6 +176,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert scores[400] < 0.5 and scores[401] < 0.5
 
 
+def test_toxic_text_is_found_behind_clean_ones(spark):
+    """Invented texts; a few mild insults mark the toxic ones, which stand behind up to eight clean ones."""
+    draws = np.random.default_rng(8)
+    plain = ["".join(draws.choice(list("aeinorstlu"), draws.integers(2, 9))) for _ in range(3000)]
+    clean = [" ".join(draws.choice(plain, 150)) for _ in range(900)]
+    insults = ["blockhead", "numbskull", "dimwit", "nitwit"]
+    bad = [" ".join(word if n % 30 else draws.choice(insults) for n, word in enumerate(text.split())) for text in clean[:350]]
+    model = toxicity.train(clean[350:800] + bad[:300], [False] * 450 + [True] * 300)
+    for before in (0, 1, 3, 8):
+        long = [" ".join([*draws.choice(clean[800:], before), text]) for text in bad[300:]]
+        ordinary = [" ".join(draws.choice(clean[800:], before + 1)) for _ in range(50)]
+        scores = model.scorer()(pa.array(long + ordinary))
+        assert (scores[:50] >= 0.5).mean() > 0.9 and (scores[50:] >= 0.5).mean() < 0.1
+
+
 def test_toxic_words_count_inside_compounds():
     # Invented texts with a mild insult.
     rng = np.random.default_rng(1)
