@@ -39,12 +39,20 @@ def _halves() -> Column:
     return F.array_distinct(F.array(*halves))
 
 
-def _close_pairs(lines: DataFrame) -> DataFrame:
-    """Different lines (key, line, first) one edit apart, each with the earliest such partner: key, other."""
-    halves = lines.select("key", F.explode(_halves()).alias("half"))
+def _close_pairs(different: DataFrame, lines: DataFrame) -> DataFrame:
+    """Keys of lines one edit from an earlier one, among the `different` lines (key, first, halves).
+
+    Texts are fetched from `lines` only for lines that share a half with another.
+    """
+    halves = different.select("key", F.explode("halves").alias("half"))
     shared = stored(halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half"), "shared-halves")
+    sharing = stored(
+        halves.join(shared, "half").select("key").distinct().join(different.select("key", "first"), "key"), "candidates"
+    )
     candidates = stored(
-        lines.join(stored(halves.join(shared, "half").select("key").distinct(), "candidates"), "key"), "candidate-lines"
+        lines.join(sharing, "key").where(F.struct("doc_id", "place") == F.col("first")).select("key", "first", "line")
+        .dropDuplicates(["key"]),
+        "candidate-lines",
     )
     # Place 0 is the line itself; place i the line without its i-th character.
     deletion = (
@@ -80,8 +88,8 @@ def _close_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def without_repeated_lines(documents: DataFrame) -> DataFrame:
-    """Remove lines that equal an earlier line, or from 30 characters on differ from one by a single edit.
+def without_repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """Remove lines that equal an earlier line, or from `least_chars` characters on differ from one by a single edit.
 
     Blank lines stay. Lines are compared without white space at their ends, in order of doc_id and place. The earliest
     stays; a line also goes if the earlier one it resembles goes itself. Returns the columns of
@@ -91,13 +99,14 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     lines = _lines(documents.where("doc_id is not null"))
     place = F.struct("doc_id", "place")
+    halves = F.when(F.length("line") >= least_chars, _halves())
     firsts = stored(
-        lines.groupBy("key").agg(F.min(F.struct("doc_id", "place", "line")).alias("first")).select(
-            "key", "first.line", F.struct("first.doc_id", "first.place").alias("first")
-        ),
+        lines.select("key", place.alias("place"), halves.alias("halves"))
+        .groupBy("key")
+        .agg(F.min("place").alias("first"), F.any_value("halves").alias("halves")),
         "different-lines",
     )
-    close = _close_pairs(firsts.where(F.length("line") >= LEAST_CHARS)).withColumn("close", F.lit(True))
+    close = _close_pairs(firsts, lines).withColumn("close", F.lit(True))
     owners = stored(firsts.select("key", "first").join(close, "key", "left").fillna(False, ["close"]), "line-owners")
     removed = (
         lines.drop("line").join(owners, "key").where(F.col("close") | (place != F.col("first")))
