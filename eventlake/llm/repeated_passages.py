@@ -202,8 +202,9 @@ def without_repeated_passages(documents: DataFrame, length: int = 50) -> DataFra
     holders = stored(
         opened.groupBy(F.col("opened_by").alias("doc_id")).agg(F.collect_list("run").alias("runs")), "run-holders"
     )
-    strings = named.join(holders, "doc_id").mapInArrow(
-        _string_rows(length), "doc_id long, run long, place int, string long"
+    strings = stored(
+        named.join(holders, "doc_id").mapInArrow(_string_rows(length), "doc_id long, run long, place int, string long"),
+        "strings",
     )
     firsts = stored(
         strings.groupBy("string")
