@@ -79,11 +79,16 @@ class _Page:
         self.regions = 0
         self.pieces: list[str] = []
         at = 0
-        for token in TOKEN.finditer(source):
+        # No tag ends behind the last ">", so tags left open there are not searched for an end.
+        last = source.rfind(">") + 1
+        end = len(source) if "<!--" in source[last:] else last
+        for token in TOKEN.finditer(source, 0, end):
             self.pieces.append(source[at : token.start()])
             at = token.end()
             if token["tag"]:
                 self._tag(token["tag"].lower(), bool(token["end"]), token["attributes"])
+            elif token["raw"] and at == end and not re.search(rf"</{token['raw']}\s*>\Z", token[0], re.IGNORECASE):
+                at = len(source)  # a script or the like without an end takes the rest of the page
         self.pieces.append(source[at:])
         self._end_block()
 

@@ -1,6 +1,7 @@
 """Corpus operators against plain Python versions, round trips and odd rows."""
 
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -209,6 +210,11 @@ def test_main_text_of_pages():
     plain = f"<body><ul><li>Home<li>News</ul><div><p>{long}<p>{long}</div><form>Mail</form><script>x='</p>'</script>"
     assert html_text.main_text(plain) == f"{long.strip()}\n\n{long.strip()}"
     assert html_text.main_text("") == ""
+    for rest in ("<script>let a = 1;", "<script>'</b>' + 1", "<script>a</script >", "<!-- left open", "<style>p {"):
+        assert html_text.main_text(f"<p>{long}</p>{rest}") == long.strip()
+    begun = time.monotonic()
+    assert html_text.main_text(f"<p>{long}</p>" + "<a href=x " * 20_000).startswith(long.strip())
+    assert time.monotonic() - begun < 1
 
 
 def test_main_text_beside_cards_and_inside_layout_elements():
