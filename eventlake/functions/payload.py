@@ -124,16 +124,31 @@ def time_value(value: Column, kind: Column) -> Column:
     return F.coalesce(from_text, from_millis)
 
 
-def json_text(value: Column, kind: Column) -> Column:
+# A number as JSON writes it.
+JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def number_text(text: Column, name: str, value: Column) -> Column:
+    """The number under key `name` (letters only) as the payload `text` writes it, such as "1.50".
+
+    A parsed value no longer tells 1.50 from 1.5, so the number is looked up in the text: the last one after that
+    key with this value.
+    """
+    written = F.regexp_extract_all(text, F.lit(rf'"{name}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'), 1)
+    same = F.filter(written, lambda number: number.try_cast("double") == as_double(value))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), as_string(value))
+
+
+def json_text(value: Column, kind: Column, number: Column) -> Column:
     """A value as text the way a tree-model JSON reader reports it.
 
-    Strings as written, JSON null as "null", numbers and booleans as their JSON text (trailing zeros of
-    a fraction are lost), objects and arrays as empty text.
+    Strings as written, JSON null as "null", numbers as `number` (see `number_text`), booleans as their JSON
+    text, objects and arrays as empty text.
     """
     return (
         F.when(kind == "string", as_string(value))
         .when(kind == "null", F.lit("null"))
-        .when(is_number(kind), as_string(value))
+        .when(is_number(kind), number)
         .when(kind == "boolean", F.when(as_boolean(value), "true").otherwise("false"))
         .when(kind.isin("object", "array"), F.lit(""))
     )

@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions import payload as P
 from eventlake.operators.trips import DECLARED_FIELDS, parse_payloads
 
 
+# Digits from which a parsed number may no longer tell whether it was written with a fraction.
+LONG_NUMBER = "[0-9]{19}"
+
+
+def _written_kind(kind: Column) -> Column:
+    """`kind`, with long numbers told apart by their text: whole numbers keep all their digits there."""
+    same_key = F.filter(F.map_entries("_texts"), lambda entry: entry["key"] == F.col("key"))
+    text = F.try_element_at(same_key, F.lit(-1))["value"]
+    by_text = F.when(text.rlike("^-?[0-9]+$"), "integer").otherwise("decimal")
+    return F.when(P.is_number(kind) & text.isNotNull(), by_text).otherwise(kind)
+
+
 def payload_fields(records: DataFrame, *keep: str) -> DataFrame:
     """One row per top-level key of each object payload: key, value kind, text length, number.
 
     A key repeated within one object counts once, with its last value.
     """
     parsed = parse_payloads(records.select(*keep, "data")).where(F.col("_is_object"))
-    exploded = parsed.select(*keep, F.explode(F.try_variant_get("_doc", "$", "map<string,variant>")))
-    kinds = exploded.select(*keep, "key", "value", P.json_kind(F.col("value")).alias("kind"))
+    texts = F.when(F.col("_text").rlike(LONG_NUMBER), F.from_json("_text", "map<string,string>")).alias("_texts")
+    exploded = parsed.select(*keep, texts, F.explode(F.try_variant_get("_doc", "$", "map<string,variant>")))
+    kinds = exploded.select(*keep, "key", "value", _written_kind(P.json_kind(F.col("value"))).alias("kind"))
     return kinds.select(
         *keep,
         F.col("key").alias("field"),

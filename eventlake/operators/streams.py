@@ -156,6 +156,21 @@ def greatest_before(rows: DataFrame, order: str, value: str) -> DataFrame:
     )
 
 
+def running_total(rows: DataFrame, order: str, value: str) -> DataFrame:
+    """Add ``total``, the sum of `value` over all rows up to each one by `order`, which no two rows share.
+
+    Ranges of `order` are summed in parallel and start from the sum of all earlier ranges.
+    """
+    checkpoint_root(rows.sparkSession)
+    placed = rows.repartitionByRange(order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("_part").agg(F.sum(value).alias("_sum"))  # one row for each range
+    starts = sums.select("_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    inside = F.sum(value).over(Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    totals = placed.withColumn("_inside", inside).join(F.broadcast(starts), "_part")
+    return totals.withColumn("total", F.col("_start") + F.col("_inside")).drop("_part", "_inside", "_start")
+
+
 def late_records(writes: DataFrame, every: str = "1 minute") -> DataFrame:
     """Per shard and window of arrival: rows, those stored behind rows that arrived later, and their greatest lag.
 

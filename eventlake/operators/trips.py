@@ -15,6 +15,9 @@ its kind makes the record a conversion error. All of it is column expressions ov
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +46,12 @@ HANDLER_COORDINATE_ORDER = ["pickup_longitude", "pickup_latitude", "dropoff_lati
 # Declared payload fields: the ten columns plus the record type.
 DECLARED_FIELDS = ["type", *TRIP_COLUMN_NAMES]
 
+# What the delivery handler looks at.
+HANDLER_FIELDS = ["type", *COORDINATES, "trip_id"]
+
+# Fields that hold a number.
+NUMBER_FIELDS = [name for name, spark_type in TRIP_COLUMNS if spark_type != "timestamp"]
+
 # Longest record type the corrected stream schema accepts.
 TYPE_MAX_LENGTH = 9
 
@@ -85,25 +94,52 @@ def _typed(name: str, spark_type: str, value: Column, kind: Column) -> tuple[Col
     return typed, fits
 
 
-def decode_trips(records: DataFrame, data_col: str = "data", keep_data: bool = True) -> DataFrame:
+def _is_spelling_of(name: str) -> Callable[[Column], Column]:
+    return lambda key: F.translate(key, ascii_uppercase, ascii_lowercase) == name
+
+
+def repaired_fields(parsed: DataFrame) -> dict[str, Column]:
+    """The declared fields of parsed payloads, with misspelt keys and quoted numbers put right.
+
+    For an absent field, the last key that differs from its name only in the case of A-Z stands in. In a
+    number field, a string that is exactly a JSON number becomes that number.
+    """
+    keys = F.json_object_keys("_text")
+    values = F.try_variant_get("_doc", "$", "map<string,variant>")
+    fields = {}
+    for name in DECLARED_FIELDS:
+        alike = F.filter(keys, _is_spelling_of(name))
+        key = F.when(F.array_contains(keys, name), name).otherwise(F.try_element_at(alike, F.lit(-1)))
+        value = F.try_element_at(values, key)
+        if name in NUMBER_FIELDS:
+            text = F.when(F.schema_of_variant(value) == "STRING", P.as_string(value))
+            number = F.when(text.rlike(P.JSON_NUMBER_PATTERN), F.try_parse_json(text))
+            value = F.coalesce(number, value)
+        fields[name] = value
+    return fields
+
+
+def decode_trips(
+    records: DataFrame, data_col: str = "data", keep_data: bool = True, fields: list[str] | None = None, repair: bool = False
+) -> DataFrame:
     """Parse trip payloads once and add, per declared field, its kind, typed value and fit flag.
 
     Added columns: ``_is_object``; ``_k_<field>`` (kind or null when absent); ``_t_<field>`` (typed
     value, null when absent, null or not of its kind); ``_ok_<field>``; ``_type_text`` (the type when
-    it is a string); ``_type_ok``; and the zero tests the handler uses, ``_z_<coordinate>``.
+    it is a string); and the zero tests the handler uses, ``_z_<coordinate>``. `fields` names the fields that
+    are needed, the type and coordinates among them; the others are not decoded. With `repair`, values are
+    those of `repaired_fields`.
     """
+    fields = DECLARED_FIELDS if fields is None else fields
     parsed = parse_payloads(records, data_col, keep_data)
-    doc = F.col("_doc")
-    fields = parsed.select(
-        "*", *[P.field(doc, name).alias(f"_v_{name}") for name in DECLARED_FIELDS]
-    )
-    kinds = fields.select(
-        "*", *[P.json_kind(F.col(f"_v_{name}")).alias(f"_k_{name}") for name in DECLARED_FIELDS]
-    )
+    values = repaired_fields(parsed) if repair else {name: P.field(F.col("_doc"), name) for name in fields}
+    found = parsed.select("*", *[values[name].alias(f"_v_{name}") for name in fields])
+    kinds = found.select("*", *[P.json_kind(F.col(f"_v_{name}")).alias(f"_k_{name}") for name in fields])
     typed_cols = []
     for name, spark_type in [("type", "type"), *TRIP_COLUMNS]:
-        typed, fits = _typed(name, spark_type, F.col(f"_v_{name}"), F.col(f"_k_{name}"))
-        typed_cols += [typed.cast(_cast_type(spark_type)).alias(f"_t_{name}"), fits.alias(f"_ok_{name}")]
+        if name in fields:
+            typed, fits = _typed(name, spark_type, F.col(f"_v_{name}"), F.col(f"_k_{name}"))
+            typed_cols += [typed.cast(_cast_type(spark_type)).alias(f"_t_{name}"), fits.alias(f"_ok_{name}")]
     zero_cols = []
     for name in COORDINATES:
         value, kind = F.col(f"_v_{name}"), F.col(f"_k_{name}")
@@ -113,7 +149,7 @@ def decode_trips(records: DataFrame, data_col: str = "data", keep_data: bool = T
         zero_cols.append(F.coalesce(is_zero, F.lit(False)).alias(f"_z_{name}"))
     type_text = F.when(F.col("_k_type") == "string", P.as_string(F.col("_v_type"))).alias("_type_text")
     decoded = kinds.select("*", *typed_cols, *zero_cols, type_text).drop(
-        "_doc", "_text", *[f"_v_{name}" for name in DECLARED_FIELDS]
+        "_doc", "_text", *[f"_v_{name}" for name in fields]
     )
     return _barrier(decoded)
 
@@ -168,14 +204,17 @@ def trip_columns() -> list[Column]:
     return [F.col(f"_t_{name}").alias(name) for name in TRIP_COLUMN_NAMES]
 
 
-def classify_for_landing(records: DataFrame, time_col: str = "arrival_ts", keep_data: bool = True) -> DataFrame:
+def classify_for_landing(
+    records: DataFrame, time_col: str = "arrival_ts", keep_data: bool = True, repair: bool = False
+) -> DataFrame:
     """Decide for every record whether it lands, is dropped, or is an error, and why.
 
     Adds ``outcome`` ('landed', 'dropped', 'error'), ``error_type`` and ``reason`` (null unless an
     error), the ten typed columns, and the zero-padded UTC hour partition strings of `time_col`.
-    With `keep_data` false the raw payload is not carried (enough for lake rows, not for errors).
+    With `keep_data` false the raw payload is not carried (enough for lake rows, not for errors). With
+    `repair`, misspelt keys and quoted numbers are put right first.
     """
-    decided = handler_decision(decode_trips(records, keep_data=keep_data))
+    decided = handler_decision(decode_trips(records, keep_data=keep_data, repair=repair))
     ok = converts(decided)
     outcome = (
         F.when(F.col("decision") == "drop", "dropped")
@@ -217,7 +256,7 @@ def error_rows(classified: DataFrame) -> DataFrame:
 def filter_raw_trips(records: DataFrame) -> DataFrame:
     """The handler's decision for every record, forwarding the original bytes unchanged."""
     narrow = records.select("seq", "shard", "data")
-    return handler_decision(decode_trips(narrow)).select("seq", "shard", "decision", "data")
+    return handler_decision(decode_trips(narrow, fields=HANDLER_FIELDS)).select("seq", "shard", "decision", "data")
 
 
 def clean_trips(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

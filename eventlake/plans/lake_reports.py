@@ -16,13 +16,14 @@ from eventlake.operators.trips import classify_for_landing, land_rows
 from eventlake.plans import maintenance
 from eventlake.plans.delivery_reports import stored_outcomes
 from eventlake.plans.landing import LakeLayout, import_lake, land_batch
+from eventlake.plans.recovery import recover
 from eventlake.session import checkpoint_root, new_work_dir
 from eventlake.sources import lake
 from eventlake.sources.landings import exists, mark
 from eventlake.sources.tables import read_table, table_path
 from eventlake.streaming.jobs import start_land_trips
 from eventlake.streaming.sinks import finish
-from eventlake.streaming.sources import table_stream
+from eventlake.streaming.sources import RECORD_SCHEMA, table_stream
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,6 +69,26 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return ops.preview(_landed(spark, tables_dir), n)
 
 
+def fleet_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most trips under way at once on each day, each trip counted once."""
+    return ops.fleet_peak(ops.dedupe_by_trip(_landed(spark, tables_dir)))
+
+
+def replay_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lake's trips written as a stream, in order of arrival, for the trip jobs to run over history."""
+    stream = f"{new_work_dir(spark, 'replay_trips')}/trip_records.parquet"
+    records = ops.replayed_records(_landed(spark, tables_dir))
+    records.repartitionByRange("seq").sortWithinPartitions("seq").write.parquet(stream)
+    return spark.read.schema(RECORD_SCHEMA).parquet(stream)
+
+
+def recover_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the trip stream, then work off its error output: what became of each error record."""
+    layout = _fresh_layout(spark, "recover_errors")
+    land_batch(spark, read_table(spark, tables_dir, "trip_records"), layout, name="trip-stream")
+    return recover(spark, layout, "first-recovery").select("seq", "shard", "outcome", *ops.LAKE_COLUMNS)
+
+
 def hourly_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour partition: trips, passengers, fares, mean distance, rows missing a coordinate."""
     return ops.hourly_summary(_landed(spark, tables_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.text import hour_partition_columns
 from eventlake.operators import delivery as D
-from eventlake.operators.trips import decode_trips, handler_decision
+from eventlake.operators.trips import HANDLER_FIELDS, decode_trips, handler_decision
 from eventlake.sources.lake import write_errors_once
 from eventlake.sources.landings import exists
 
@@ -26,7 +26,7 @@ _RECORDS = "batch_id long, position int, sequence_number string, trip_id long, d
 
 def kept_records(batches: DataFrame) -> DataFrame:
     """The records that the handler's rule keeps, of each batch once however often it was invoked."""
-    decided = handler_decision(decode_trips(D.unpack_batches(batches.dropDuplicates(["batch_id"]))))
+    decided = handler_decision(decode_trips(D.unpack_batches(batches.dropDuplicates(["batch_id"])), fields=HANDLER_FIELDS))
     trip_id = F.when(F.col("_k_trip_id") == "integer", F.col("_t_trip_id")).alias("trip_id")
     return decided.where(F.col("decision") == "keep").select(
         "batch_id", "position", "sequence_number", trip_id, "data", "invoked_at"

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.operators import approx, schema, streams, trips, windows
+from eventlake.operators import approx, fares, schema, streams, trips, windows
 from eventlake.operators.anomaly import shingle
+from eventlake.session import new_work_dir
 from eventlake.sources.tables import read_table
 
 # Start position used by the read-from-start report.
@@ -42,6 +43,13 @@ def conform_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.conform(trips.clean_trips(_records(spark, tables_dir)))
 
 
+def suspect_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips of the stream whose amount does not fit their distance and duration."""
+    path = f"{new_work_dir(spark, 'suspect_fares')}/trips"
+    clean_trips(spark, tables_dir).write.parquet(path)
+    return fares.suspect_fares(spark.read.parquet(path))
+
+
 def apply_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Object payloads parsed with the corrected declared schema, listing fields that do not fit."""
     return trips.apply_schema(_records(spark, tables_dir))

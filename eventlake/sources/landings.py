@@ -30,6 +30,15 @@ def mark(spark: SparkSession, path: str) -> None:
     files.create(place, True).close()
 
 
+def move_in(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file into `folder`; nothing happens if it has moved before."""
+    files, file = _at(spark, path)
+    if files.exists(file):
+        files.mkdirs(_at(spark, folder)[1])
+        if not files.rename(file, _at(spark, f"{folder}/{file.getName()}")[1]):
+            raise OSError(f"could not move {path} to {folder}")
+
+
 def lasting_name(spark: SparkSession, folder: str) -> str:
     """A unique name, made up when first asked for and kept in `folder` from then on."""
     files, place = _at(spark, f"{folder}/_name")
