@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.store import stored
@@ -25,7 +25,7 @@ CHUNKS = 1024  # parts of a source whose documents are laid end to end separatel
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5  # words of the mix per word of the corpus
 MOST_REPEATS = 2
-# Primes above any number of blocks: multiplied by one of them, slot numbers visit all blocks.
+# Slot numbers multiplied by a prime that does not divide the number of blocks visit all blocks.
 _STEPS = (1_000_000_007, 1_000_000_009, 1_000_000_021, 1_000_000_033)
 
 
@@ -95,8 +95,17 @@ def _draw(seed: int):
     return run
 
 
+def _permuted(slot: Column, blocks: Column, step: Column, shift: Column) -> Column:
+    """(slot * step + shift) modulo blocks, multiplied in two halves so that up to 2^46 blocks fit 64 bits."""
+    high, low = F.shiftright(step, 16), step.bitwiseAND(F.lit(0xFFFF))
+    return F.pmod(F.pmod(F.pmod(slot * high, blocks) * 65536 + slot * low, blocks) + shift, blocks)
+
+
 def block_uses(targets: DataFrame, seed: int = 0) -> DataFrame:
-    """How often the mix takes each block: number (hash of the source), block, uses."""
+    """How often the mix takes each block: number (hash of the source), block, uses.
+
+    Another `seed` takes other blocks, in the same numbers.
+    """
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
     # Blocks hold BLOCK_WORDS words but for a source's last; no block is used more than MOST_REPEATS times.
     slots = F.least(F.round(F.col("target") / F.col("source_size") * blocks), MOST_REPEATS * blocks).cast("long")
@@ -107,12 +116,16 @@ def block_uses(targets: DataFrame, seed: int = 0) -> DataFrame:
         .withColumn("shards", F.greatest(F.ceil(total / SHARD_SLOTS), F.lit(1)).cast("long"))
     )
     draws = asked.mapInPandas(_draw(seed), "number long, blocks long, shard long, slots long, first long")
-    steps = F.array(*[F.lit(step) for step in _STEPS])
-    step = F.element_at(steps, (F.pmod("number", F.lit(len(_STEPS))) + 1).cast("int"))
+    order = F.xxhash64("number", F.lit(seed))
+    # All four primes together exceed any number of blocks, so at least one is left.
+    steps = F.filter(F.array(*[F.lit(step) for step in _STEPS]), lambda step: F.col("blocks") % step != 0)
+    draws = draws.withColumn("step", F.element_at(steps, (F.pmod(order, F.size(steps)) + 1).cast("int"))).withColumn(
+        "shift", F.pmod(order, "blocks")
+    )
     slot = draws.repartition("number", "shard").select(
-        "number", "blocks", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("slots") - 1)).alias("slot")
+        "number", "blocks", "step", "shift", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("slots") - 1)).alias("slot")
     )
-    place = F.pmod(F.pmod("slot", "blocks") * step + F.pmod(F.col("number"), F.col("blocks")), "blocks")
+    place = _permuted(F.pmod("slot", "blocks"), F.col("blocks"), F.col("step"), F.col("shift"))
     return slot.select("number", place.alias("block")).groupBy("number", "block").agg(F.count(F.lit(1)).alias("uses"))
 
 
@@ -121,7 +134,7 @@ def _number():
     return F.xxhash64(F.col("source").isNull(), "source").alias("number")
 
 
-def mixed_spans(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+def mixed_spans(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """Word ranges that the mix takes: doc_id, source, size, start, first_word, n_words, uses.
 
     `sizes` and `targets` are stored tables of `sized` and `source_targets`. Documents that share no
@@ -133,13 +146,13 @@ def mixed_spans(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         "block", F.explode(F.expr(f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})"))
     )
     begin = F.greatest("start", F.col("block") * BLOCK_WORDS)
-    return pieces.join(stored(block_uses(targets), "block-uses"), ["number", "block"]).select(
+    return pieces.join(stored(block_uses(targets, seed), "block-uses"), ["number", "block"]).select(
         "doc_id", "source", "size", "start", (begin - F.col("start")).alias("first_word"),
         (F.least(end, (F.col("block") + 1) * BLOCK_WORDS) - begin).alias("n_words"), "uses",
     )
 
 
-def taken_words(documents: DataFrame) -> DataFrame:
+def taken_words(documents: DataFrame, seed: int = 0) -> DataFrame:
     """What the mix takes of each document: doc_id, size, source_size, target (its source's), taken.
 
     Repeated words count each time. Rows are told apart by their place in the source, so repeated rows
@@ -147,7 +160,7 @@ def taken_words(documents: DataFrame) -> DataFrame:
     """
     sizes = stored(sized(documents), "sizes")
     targets = stored(source_targets(sizes), "targets")
-    taken = mixed_spans(sizes, targets).groupBy("doc_id", "source", "size", "start").agg(F.sum(F.col("n_words") * F.col("uses")).alias("taken"))
+    taken = mixed_spans(sizes, targets, seed).groupBy("doc_id", "source", "size", "start").agg(F.sum(F.col("n_words") * F.col("uses")).alias("taken"))
     laid = _laid_out(sizes.where("size > 0")).select("doc_id", "source", "size", "start", F.lit(0).cast("long").alias("taken"))
     each = laid.unionByName(taken).groupBy("doc_id", "source", "size", "start").agg(F.sum("taken").alias("taken")).drop("start")
     empty = sizes.where("size = 0").select("doc_id", "source", "size", F.lit(0).cast("long").alias("taken"))
@@ -183,7 +196,7 @@ def _cut(schema: list[str]):
     return run
 
 
-def mixed_documents(documents: DataFrame) -> DataFrame:
+def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself, with the columns of `documents` (doc_id, source and text among them).
 
     A document has one row with the words that the mix takes at least once, and another with those that
@@ -192,7 +205,7 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     """
     sizes = stored(sized(documents.where("doc_id is not null")), "sizes")
     spans = (
-        mixed_spans(sizes, stored(source_targets(sizes), "targets"))
+        mixed_spans(sizes, stored(source_targets(sizes), "targets"), seed)
         .groupBy("doc_id", "start")
         .agg(F.collect_list(F.struct("first_word", "n_words", "uses")).alias("spans"))
         .groupBy("doc_id")

@@ -238,3 +238,22 @@ def test_groups_of_many_edited_copies_stay_whole(spark):
     for row in near_duplicates.near_duplicate_groups(frame, words=2).collect():
         sets[row.component_id].add(row.doc_id)
     assert len(sets) == 1
+
+
+def test_another_seed_mixes_other_words_in_equal_numbers(spark):
+    text = " ".join(f"w{n}" for n in range(640))
+    documents = spark.createDataFrame([(n, text, "ab"[n % 4 == 0]) for n in range(60)], "doc_id long, text string, source string")
+    one, other = ({r.doc_id: (r.source_size, r.taken) for r in source_mixing.taken_words(documents, seed).collect()} for seed in (1, 2))
+    assert one != other
+    for source_size in {size for size, _ in one.values()}:
+        assert len({sum(taken for size, taken in mix.values() if size == source_size) for mix in (one, other)}) == 1
+
+
+def test_block_order_visits_every_block_of_very_large_sources(spark):
+    blocks = 10**13 + 7
+    slots = [*range(100), *range(blocks - 100, blocks)]
+    step, shift = 1_000_000_007, 123_456_789_012
+    placed = spark.createDataFrame([(s, blocks, step, shift) for s in slots], "slot long, blocks long, step long, shift long").select(
+        "slot", source_mixing._permuted(*map(F.col, ("slot", "blocks", "step", "shift"))).alias("place")
+    )
+    assert {tuple(r) for r in placed.collect()} == {(s, (s * step + shift) % blocks) for s in slots}
