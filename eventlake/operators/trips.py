@@ -15,7 +15,8 @@ its kind makes the record a conversion error. All of it is column expressions ov
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -56,6 +57,18 @@ NUMBER_FIELDS = [name for name, spark_type in TRIP_COLUMNS if spark_type != "tim
 TYPE_MAX_LENGTH = 9
 
 
+@dataclass(frozen=True)
+class AddedField:
+    """A payload field that the lake holds beside the ten trip columns, for records from `since` (UTC) on."""
+
+    name: str
+    spark_type: str
+    since: str
+
+    def applies(self, time_col: str) -> Column:
+        return F.col(time_col) >= F.lit(self.since).cast("timestamp")
+
+
 def _barrier(df: DataFrame) -> DataFrame:
     """Pin computed columns so later filters cannot be pushed below them and recompute the parse."""
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
@@ -85,6 +98,8 @@ def _typed(name: str, spark_type: str, value: Column, kind: Column) -> tuple[Col
         typed = F.when(kind == "integer", P.as_int(value))
     elif spark_type == "timestamp":
         typed = P.time_value(value, kind)
+    elif spark_type == "string":
+        typed = F.when(kind == "string", P.as_string(value))
     elif spark_type == "type":
         text = P.as_string(value)
         typed = F.when((kind == "string") & (F.char_length(text) <= TYPE_MAX_LENGTH), text)
@@ -120,7 +135,8 @@ def repaired_fields(parsed: DataFrame) -> dict[str, Column]:
 
 
 def decode_trips(
-    records: DataFrame, data_col: str = "data", keep_data: bool = True, fields: list[str] | None = None, repair: bool = False
+    records: DataFrame, data_col: str = "data", keep_data: bool = True, fields: list[str] | None = None, repair: bool = False,
+    added: Sequence[AddedField] = (),
 ) -> DataFrame:
     """Parse trip payloads once and add, per declared field, its kind, typed value and fit flag.
 
@@ -128,15 +144,17 @@ def decode_trips(
     value, null when absent, null or not of its kind); ``_ok_<field>``; ``_type_text`` (the type when
     it is a string); and the zero tests the handler uses, ``_z_<coordinate>``. `fields` names the fields that
     are needed, the type and coordinates among them; the others are not decoded. With `repair`, values are
-    those of `repaired_fields`.
+    those of `repaired_fields`. Fields `added` to the lake are decoded like the declared ones.
     """
     fields = DECLARED_FIELDS if fields is None else fields
     parsed = parse_payloads(records, data_col, keep_data)
     values = repaired_fields(parsed) if repair else {name: P.field(F.col("_doc"), name) for name in fields}
+    values |= {field.name: P.field(F.col("_doc"), field.name) for field in added}
+    fields = [*fields, *[field.name for field in added]]
     found = parsed.select("*", *[values[name].alias(f"_v_{name}") for name in fields])
     kinds = found.select("*", *[P.json_kind(F.col(f"_v_{name}")).alias(f"_k_{name}") for name in fields])
     typed_cols = []
-    for name, spark_type in [("type", "type"), *TRIP_COLUMNS]:
+    for name, spark_type in [("type", "type"), *TRIP_COLUMNS, *[(field.name, field.spark_type) for field in added]]:
         if name in fields:
             typed, fits = _typed(name, spark_type, F.col(f"_v_{name}"), F.col(f"_k_{name}"))
             typed_cols += [typed.cast(_cast_type(spark_type)).alias(f"_t_{name}"), fits.alias(f"_ok_{name}")]
@@ -205,17 +223,21 @@ def trip_columns() -> list[Column]:
 
 
 def classify_for_landing(
-    records: DataFrame, time_col: str = "arrival_ts", keep_data: bool = True, repair: bool = False
+    records: DataFrame, time_col: str = "arrival_ts", keep_data: bool = True, repair: bool = False,
+    added: Sequence[AddedField] = (),
 ) -> DataFrame:
     """Decide for every record whether it lands, is dropped, or is an error, and why.
 
     Adds ``outcome`` ('landed', 'dropped', 'error'), ``error_type`` and ``reason`` (null unless an
     error), the ten typed columns, and the zero-padded UTC hour partition strings of `time_col`.
     With `keep_data` false the raw payload is not carried (enough for lake rows, not for errors). With
-    `repair`, misspelt keys and quoted numbers are put right first.
+    `repair`, misspelt keys and quoted numbers are put right first. Fields `added` to the lake become columns too; records from
+    before a field was added have null there, whatever they hold.
     """
-    decided = handler_decision(decode_trips(records, keep_data=keep_data, repair=repair))
+    decided = handler_decision(decode_trips(records, keep_data=keep_data, repair=repair, added=added))
     ok = converts(decided)
+    for field in added:
+        ok = ok & (F.col(f"_ok_{field.name}") | ~field.applies(time_col))
     outcome = (
         F.when(F.col("decision") == "drop", "dropped")
         .when(F.col("decision") == "error", "error")
@@ -235,14 +257,15 @@ def classify_for_landing(
         error_type.alias("error_type"),
         reason.alias("reason"),
         *trip_columns(),
+        *[F.when(field.applies(time_col), F.col(f"_t_{field.name}")).alias(field.name) for field in added],
         *hour_partition_columns(F.col(time_col)),
     )
 
 
-def land_rows(classified: DataFrame) -> DataFrame:
-    """Lake rows of classified records: ten trip columns and the hour partition strings."""
+def land_rows(classified: DataFrame, added: Sequence[AddedField] = ()) -> DataFrame:
+    """Lake rows of classified records: ten trip columns, `added` ones, and the hour partition strings."""
     return classified.where(F.col("outcome") == "landed").select(
-        *TRIP_COLUMN_NAMES, "year", "month", "day", "hour"
+        *TRIP_COLUMN_NAMES, *[field.name for field in added], "year", "month", "day", "hour"
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators import approx, lake as ops
 from eventlake.operators.delivery import delivered_lake_rows, delivery_errors
-from eventlake.operators.trips import classify_for_landing, land_rows
+from eventlake.operators.trips import AddedField, classify_for_landing, land_rows
 from eventlake.plans import maintenance
 from eventlake.plans.delivery_reports import stored_outcomes
 from eventlake.plans.landing import LakeLayout, import_lake, land_batch
@@ -175,6 +175,22 @@ def maintain_trip_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keep_lake(spark, tables_dir, _fresh_layout(spark, "maintain_trip_lake"))
 
 
+# A field that trips carry from the new year on.
+STORED_AND_FORWARDED = AddedField("store_and_fwd_flag", "string", "2026-01-01 00:00:00")
+
+
+def evolve_trip_lake(spark: SparkSession, tables_dir: str, field: AddedField = STORED_AND_FORWARDED) -> DataFrame:
+    """The trip lake after a payload field became a column between two runs of the landing stream."""
+    layout = _fresh_layout(spark, "evolve_trip_lake")
+    import_lake(spark, _landed(spark, tables_dir), layout)
+    stream = table_stream(spark, tables_dir, "trip_records")
+    changed = field.applies("arrival_ts")
+    finish(start_land_trips(spark, stream.where(~changed), layout, f"{layout.errors}-before", {"availableNow": True}))
+    lake.add_column(spark, layout.table, field)
+    finish(start_land_trips(spark, stream.where(changed), layout, f"{layout.errors}-after", {"availableNow": True}))
+    return spark.table(layout.table)
+
+
 def load_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per partition that the lake table lists after a batch backfill of the trip stream."""
     layout = _fresh_layout(spark, "load_partitions")

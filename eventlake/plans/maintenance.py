@@ -23,10 +23,10 @@ from eventlake.sources import lake
 ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
-def _emptied(spark: SparkSession, version: str, values: dict) -> str:
+def _emptied(spark: SparkSession, table: str, version: str, values: dict) -> str:
     """A folder under `version` that holds an empty Parquet file for the hour."""
     location = _partition_dir(version, values)
-    columns = [field for field in lake.LAKE_SCHEMA.fields if field.name not in PARTITION_COLUMNS]
+    columns = [field for field in spark.table(table).schema if field.name not in PARTITION_COLUMNS]
     spark.createDataFrame([], T.StructType(columns)).write.mode("overwrite").parquet(location)
     return location.replace("'", "\\'")
 
@@ -59,7 +59,7 @@ def _repoint(spark: SparkSession, table: str, version: str, partitions: list[dic
                 spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION '{location}'")
         elif hour in existing:
             # An hour that lost all rows stays listed, on an empty folder: its old folder must not come back.
-            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{_emptied(spark, version, values)}'")
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{_emptied(spark, table, version, values)}'")
     spark.catalog.refreshTable(table)
 
 
@@ -76,7 +76,7 @@ def rewrite_partitions(
     previous = spark.conf.get(ADVISORY_SIZE, None)
     spark.conf.set(ADVISORY_SIZE, str(target_file_bytes))
     try:
-        rows.select(*lake.LAKE_SCHEMA.fieldNames()).hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(
+        lake.table_rows(rows, table).hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(
             *PARTITION_COLUMNS
         ).parquet(version)
     finally:
@@ -112,11 +112,12 @@ def _rewrite_in_files(spark: SparkSession, table: str, plan: list[tuple[dict, in
     hours = [(*(values[k] for k in PARTITION_COLUMNS), first, files) for (values, files), first in zip(plan, firsts, strict=False)]
     schema = ", ".join(f"{name} string" for name in PARTITION_COLUMNS) + ", _first int, _files int"
     spot = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_spot")
-    rows = spark.table(table).select(*lake.LAKE_SCHEMA.fieldNames(), spot)
+    columns = spark.table(table).columns
+    rows = spark.table(table).select(*columns, spot)
     placed = rows.join(F.broadcast(spark.createDataFrame(hours, schema)), PARTITION_COLUMNS)
     file = (F.col("_first") + F.pmod("_spot", F.col("_files"))).cast("int")
     version = _new_version(spark, table)
-    placed.repartitionById(firsts[-1], file).select(*lake.LAKE_SCHEMA.fieldNames()).write.partitionBy(
+    placed.repartitionById(firsts[-1], file).select(*columns).write.partitionBy(
         *PARTITION_COLUMNS
     ).parquet(version)
     _repoint(spark, table, version, [values for values, _ in plan])
@@ -168,9 +169,9 @@ def merge_trips(spark: SparkSession, table: str, new_rows: DataFrame) -> str:
 def dedupe_table(spark: SparkSession, table: str) -> str:
     """Keep one row per trip id across the table, rewriting only partitions that lose rows."""
     current = spark.table(table)
-    kept = ops.dedupe_by_trip(current).select(*lake.LAKE_SCHEMA.fieldNames())
+    kept = ops.dedupe_by_trip(current, current.columns)
     with_null_ids = current.where(F.col("trip_id").isNull())
-    result = kept.unionByName(with_null_ids.select(*lake.LAKE_SCHEMA.fieldNames()))
+    result = kept.unionByName(with_null_ids)
     before = current.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("_before"))
     after = result.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("_after"))
     changed = before.join(after, PARTITION_COLUMNS, "full").where(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions.text import PARTITION_COLUMNS
+from eventlake.operators.trips import AddedField
 from eventlake.sources.landings import land
 
 # Lake schema: ten typed trip columns, then the four string partition columns.
@@ -76,6 +77,36 @@ def create_lake_table(spark: SparkSession, table: str, location: str, schema: T.
     )
 
 
+# Table property that holds, for an added column, the arrival time from which payloads fill it.
+ADDED_SINCE = "eventlake.added.since."
+
+
+def add_column(spark: SparkSession, table: str, field: AddedField) -> None:
+    """Add a payload field to a lake table as a column; nothing happens if the table has it.
+
+    Stored files stay as they are and read as null there. Landings convert the field from then on.
+    """
+    name = _check_name(field.name)
+    if name not in spark.table(table).columns:
+        # The time comes first, so that no landing finds the column without it.
+        spark.sql(f"ALTER TABLE {_check_name(table)} SET TBLPROPERTIES ('{ADDED_SINCE}{name}' = '{field.since}')")
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS (`{name}` {field.spark_type})")
+
+
+def added_fields(spark: SparkSession, table: str) -> list[AddedField]:
+    """The payload fields that were added to a lake table, by its latest declaration."""
+    properties = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {_check_name(table)}").collect()}
+    added = [field for field in spark.table(table).schema if field.name not in LAKE_SCHEMA.fieldNames()]
+    return [AddedField(f.name, f.dataType.simpleString(), properties[ADDED_SINCE + f.name]) for f in added]
+
+
+def table_rows(rows: DataFrame, table: str) -> DataFrame:
+    """`rows` with the columns of a lake table, in its order; columns added to the table may be missing and are null."""
+    fields = rows.sparkSession.table(_check_name(table)).schema
+    known = set(rows.columns) | set(LAKE_SCHEMA.fieldNames())
+    return rows.select(*[F.col(f.name) if f.name in known else F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+
+
 def partition_spec(values: dict) -> str:
     """One hour's partition values as SQL, for ALTER TABLE ... PARTITION (...)."""
     return ", ".join(f"{name}='{values[name]}'" for name in PARTITION_COLUMNS)
@@ -134,8 +165,7 @@ def append_once(rows: DataFrame, table: str, name: str, max_records_per_file: in
         add_hours(spark, table, [values for values in hours if hour_folder(values) not in listed])
         return {hour_folder(values): table_location(spark, table, values) for values in hours}
 
-    lake_rows = rows.select(*LAKE_SCHEMA.fieldNames())
-    landed = land(lake_rows, table_location(spark, table), name, PARTITION_COLUMNS, prepare, max_records_per_file)
+    landed = land(table_rows(rows, table), table_location(spark, table), name, PARTITION_COLUMNS, prepare, max_records_per_file)
     spark.catalog.refreshTable(table)
     return landed
 
