@@ -27,7 +27,6 @@ from eventlake.llm.store import stored
 from eventlake.llm.text_bytes import SpanHashes, mixed, text_slices
 
 _GRAM = 8  # bytes ranked at once, before any pairing
-_WHOLE_RUN = -1
 
 
 def _gram_ranks(data: np.ndarray) -> np.ndarray:
@@ -99,7 +98,7 @@ def _run_rows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 
 def _string_rows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Unfold the runs named in the third column into their strings: doc_id, run, place in the run, rank."""
+    """Unfold the runs named in the third column into their strings: doc_id, rank."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,36 +111,34 @@ def _string_rows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 of_run = np.repeat(chosen, sizes)
                 strings = doubled_ranks(runs.ranks, length)[runs.starts[of_run] + place]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(ids[first + runs.text[of_run]]),
-                        _signed(runs.run[of_run]),
-                        pa.array(place.astype(np.int32)),
-                        _signed(strings),
-                    ],
-                    ["doc_id", "run", "place", "string"],
-                )
+                yield pa.RecordBatch.from_arrays([pa.array(ids[first + runs.text[of_run]]), _signed(strings)], ["doc_id", "string"])
 
     return rows
 
 
 def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Cut the repeated strings (runs and places in them) out of each text."""
+    """Cut the repeated runs (third column) and single strings (fourth) out of each text."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, spans, kept = [], [], [], []
-            repeats = batch.column(2)
             for first, data, offsets in text_slices(batch.column(1)):
                 runs = Runs(data, offsets, length)
                 by_text = np.searchsorted(runs.text, np.arange(len(offsets)))
+                whole, single = (_by_text(batch.column(at)[first : first + len(offsets) - 1]) for at in (2, 3))
+                strings = doubled_ranks(runs.ranks, length) if any(map(len, single)) else None
                 for i in range(len(offsets) - 1):
                     begin, end = offsets[i], offsets[i + 1]
                     gone = np.zeros(end - begin + 1, dtype=np.int32)
-                    if repeats[first + i].is_valid:
-                        found = repeats[first + i].values
+                    if len(whole[i]):
                         own = slice(by_text[i], by_text[i + 1])
-                        _mark(gone, found, runs.run[own], runs.starts[own] - begin, runs.ends[own] - begin, length)
+                        found = np.isin(runs.run[own], whole[i])
+                        gone[runs.starts[own][found] - begin] += 1
+                        gone[runs.ends[own][found] - 1 + length - begin] -= 1
+                    if len(single[i]):
+                        at = np.flatnonzero(np.isin(strings[begin : end - length + 1], single[i]))
+                        gone[at] += 1
+                        gone[at + length] -= 1
                     covered = np.cumsum(gone[:-1]) > 0
                     sizes.append(int(end - begin))
                     removed.append(int(covered.sum()))
@@ -156,22 +153,10 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return rows
 
 
-def _mark(gone, found, run, starts, ends, length) -> None:
-    """Add +1 where a stretch of removed bytes begins and -1 behind its end."""
-    names = found.field("run").to_numpy().view(np.uint64)
-    places = found.field("place").to_numpy()
-    order = np.argsort(names, kind="stable")
-    names, places = names[order], places[order]
-    lows, highs = np.searchsorted(names, run, side="left"), np.searchsorted(names, run, side="right")
-    for low, high, start, end in zip(lows, highs, starts, ends, strict=True):
-        if low < high:
-            if places[low:high].min() == _WHOLE_RUN:
-                gone[start] += 1
-                gone[end - 1 + length] -= 1
-            else:
-                at = start + np.unique(places[low:high])
-                gone[at] += 1
-                gone[at + length] -= 1
+def _by_text(lists: pa.Array) -> list[np.ndarray]:
+    """The ranks listed for each text; none for null."""
+    sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return np.split(lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.cumsum(sizes)[:-1])
 
 
 def without_repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -203,7 +188,7 @@ def without_repeated_passages(documents: DataFrame, length: int = 50) -> DataFra
         opened.groupBy(F.col("opened_by").alias("doc_id")).agg(F.collect_list("run").alias("runs")), "run-holders"
     )
     strings = stored(
-        named.join(holders, "doc_id").mapInArrow(_string_rows(length), "doc_id long, run long, place int, string long"),
+        named.join(holders, "doc_id").mapInArrow(_string_rows(length), "doc_id long, string long"),
         "strings",
     )
     firsts = stored(
@@ -213,18 +198,18 @@ def without_repeated_passages(documents: DataFrame, length: int = 50) -> DataFra
         .drop("last"),
         "first-strings",
     )
-    whole = F.lit(_WHOLE_RUN).alias("place")
+    none = F.lit(None).cast("long")
     repeats = (
-        met.where("not differs").select("doc_id", "run", whole)
+        met.where("not differs").select("doc_id", "run", none.alias("string"))
         .unionByName(
-            met.where("differs").join(opened, "run").where("doc_id > opened_by").select("doc_id", "run", whole)
+            met.where("differs").join(opened, "run").where("doc_id > opened_by").select("doc_id", "run", none.alias("string"))
         )
-        .unionByName(strings.join(firsts, "string").where("doc_id > first").select("doc_id", "run", "place"))
+        .unionByName(strings.join(firsts, "string").where("doc_id > first").select("doc_id", none.alias("run"), "string"))
     )
     by_document = stored(
-        repeats.groupBy("doc_id").agg(F.collect_list(F.struct("run", "place")).alias("repeats")), "repeats"
+        repeats.groupBy("doc_id").agg(F.collect_list("run").alias("runs"), F.collect_list("string").alias("strings")), "repeats"
     )
-    return texts.join(by_document, "doc_id", "left").select("doc_id", "text", "repeats").mapInArrow(
+    return texts.join(by_document, "doc_id", "left").select("doc_id", "text", "runs", "strings").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
