@@ -133,3 +133,16 @@ def test_landed_values_match_brute_force(spark, data_root, folder):
             values = B.convert(row["data"])
             want.append(tuple(values[c] for c in TR.TRIP_COLUMN_NAMES))
     assert got == sorted(want, key=repr)
+
+
+def test_kind_of_each_field_is_found_once(spark):
+    """Finding a value's kind is costly, so the plan must not repeat it for every rule that needs it."""
+    shown = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(shown)
+    spark.conf.set(shown, "10000")
+    try:
+        decoded = TR.decode_trips(spark.range(1).selectExpr("cast(string(id) as binary) AS data"))
+        plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(shown, before)
+    assert plan.count(".schemaOfVariant(") == len(TR.DECLARED_FIELDS)
