@@ -1,7 +1,7 @@
 """Alignment of two tokenizers over the same texts, by the bytes that their tokens cover.
 
 Texts are encoded in chunks of whole documents. Within a chunk, every token start looks up the other
-side's covering token in one ordered merge, in both directions; together these are all overlapping pairs.
+side's covering token among its ordered starts, in both directions; together these are all overlapping pairs.
 A chunk keeps its links as numbers into its own short list of distinct id pairs. Only those lists are
 counted and joined across the corpus, so that no table of links is ever shuffled by id.
 """
@@ -56,9 +56,9 @@ def piece_tokens(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
 class _Side:
     """One tokenizer's tokens of a chunk: ids, start and end byte over the whole chunk, first token per text."""
 
-    def __init__(self, encoded: list[list[int]], lengths: np.ndarray):
+    def __init__(self, encoded: list[np.ndarray], lengths: np.ndarray):
         self.first = np.concatenate(([0], np.cumsum([len(ids) for ids in encoded]))).astype(np.int64)
-        self.ids = np.fromiter((n for ids in encoded for n in ids), np.int64, self.first[-1])
+        self.ids = np.concatenate([np.empty(0, np.int64), *encoded])
         self.ends = np.cumsum(lengths[self.ids])
         self.starts = self.ends - lengths[self.ids]
 
@@ -79,14 +79,20 @@ class TokenAligner:
         self._b_text = np.array([[f"{n}," for n in range(len(self._b_bytes))], [f"{n};" for n in range(len(self._b_bytes))]], object)
 
     def encode(self, texts: list[str | None]) -> tuple[_Side, _Side]:
-        """Tokens of both sides; a text that either side does not give back byte for byte has none."""
-        spaced = [" " + text if text else "" for text in texts]
-        a = [encoding.ids for encoding in self._a.encode_batch_fast(spaced, add_special_tokens=False)]
-        b = self._b.encode([text or "" for text in texts], num_threads=1)
-        for n, text in enumerate(spaced):
-            whole = text.encode()
-            if b"".join(map(self._a_bytes.__getitem__, a[n])) != whole or b"".join(map(self._b_bytes.__getitem__, b[n])) != whole:
-                a[n], b[n] = [], []
+        """Tokens of both sides; a text that either side does not give back byte for byte has none.
+
+        Texts are encoded one by one, as a tokenizer's own result takes many times the memory of the ids.
+        """
+        a, b = [], []
+        for text in texts:
+            spaced = " " + text if text else ""
+            a_ids = self._a.encode_batch_fast([spaced], add_special_tokens=False)[0].ids
+            b_ids = self._b.encode(text or "")
+            whole = spaced.encode()
+            if b"".join(map(self._a_bytes.__getitem__, a_ids)) != whole or b"".join(map(self._b_bytes.__getitem__, b_ids)) != whole:
+                a_ids, b_ids = [], []
+            a.append(np.array(a_ids, np.int32))
+            b.append(np.array(b_ids, np.int32))
         return _Side(a, self._a_lengths), _Side(b, self._b_lengths)
 
     def groups(self, a: _Side, b: _Side) -> tuple[np.ndarray, list[str]]:
@@ -113,12 +119,10 @@ def overlaps(a: _Side, b: _Side) -> tuple[np.ndarray, np.ndarray]:
     First comes one pair per token of a, with the token of b that covers its start; then one per token of
     b that starts inside a token of a. Starts run on from text to text, so no pair crosses two texts.
     """
-    left = pd.DataFrame({"start": a.starts, "a": a.ids, "a_start": a.starts})
-    right = pd.DataFrame({"start": b.starts, "b": b.ids})
-    from_a = pd.merge_asof(left, right, on="start")
-    from_b = pd.merge_asof(right, left, on="start")
-    inside = (from_b["a_start"] != from_b["start"]).to_numpy()
-    pairs = [(found["a"].to_numpy(np.int64) << 32) | found["b"].to_numpy(np.int64) for found in (from_a, from_b[inside])]
+    over_a = b.ids[np.searchsorted(b.starts, a.starts, side="right") - 1]
+    at = np.searchsorted(a.starts, b.starts, side="right") - 1
+    inside = a.starts[at] != b.starts
+    pairs = [(a.ids << 32) | over_a, (a.ids[at[inside]] << 32) | b.ids[inside]]
     inner = np.concatenate(([0], np.cumsum(inside)))
     return np.concatenate(pairs), inner[b.first[1:]] - inner[b.first[:-1]]
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -110,6 +111,19 @@ PIECES = [
 ]
 
 
+def test_encoding_many_texts_holds_little_more_than_their_ids(vocabulary_files):
+    with open(vocabulary_files[0], encoding="utf-8") as vocabulary, open(vocabulary_files[1], "rb") as model:
+        aligner = token_alignment.TokenAligner(vocabulary.read(), model.read())
+    texts = [" ".join(f"{n * k % 9973:x}" for k in range(200)) for n in range(400)]
+    tracemalloc.start()
+    try:
+        a, b = aligner.encode(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * (len(a.ids) + len(b.ids))
+
+
 def test_known_identifiers_equal_the_plain_patterns(spark, no_documents):
     draws = np.random.default_rng(3)
     texts = ["".join(draws.choice(PIECES, draws.integers(1, 12))) for _ in range(1500)] + [None, "", "1" * 5000 + ".1.1.1"]
