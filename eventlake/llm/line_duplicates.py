@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.llm.key_filter import likely_matches
 from eventlake.llm.store import stored
 
 LEAST_CHARS = 30  # of lines one edit apart; in shorter ones a character often tells them apart, as in "Part 1" and "Part 2"
@@ -50,7 +51,10 @@ def _close_pairs(different: DataFrame, lines: DataFrame) -> DataFrame:
         halves.join(shared, "half").select("key").distinct().join(different.select("key", "first"), "key"), "candidates"
     )
     candidates = stored(
-        lines.join(sharing, "key").where(F.struct("doc_id", "place") == F.col("first")).select("key", "first", "line")
+        likely_matches(lines, sharing, "key")
+        .join(sharing, "key")
+        .where(F.struct("doc_id", "place") == F.col("first"))
+        .select("key", "first", "line")
         .dropDuplicates(["key"]),
         "candidate-lines",
     )
