@@ -67,12 +67,12 @@ def _close_pairs(different: DataFrame, lines: DataFrame) -> DataFrame:
         candidates.select("key", "first", F.explode(F.expr(deletion)).alias("d")).select("key", "first", "d.at", "d.rest"),
         "deletions",
     )
-    earliest = F.min(F.struct("first", "key")).alias("best")
-    # Equal after a deletion at the same place: one character was replaced.
-    groups = deletions.where("at > 0").groupBy("rest", "at").agg(earliest, F.count(F.lit(1)).alias("n")).where("n > 1")
-    replaced = deletions.where("at > 0").join(stored(groups.drop("n"), "replacements"), ["rest", "at"]).select(
-        "key", F.col("best.key").alias("other")
-    )
+    # Equal after a deletion at the same place: one character was replaced. Few are, so the earliest is sought among those.
+    spot = ["rest", "at"]
+    equal = deletions.where("at > 0").groupBy(*spot).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*spot)
+    alike = stored(deletions.where("at > 0").join(stored(equal, "equal-deletions"), spot), "replacements")
+    earliest = alike.groupBy(*spot).agg(F.min(F.struct("first", "key")).alias("best"))
+    replaced = alike.join(earliest, spot).select("key", F.col("best.key").alias("other"))
     # One line is the other after a deletion: one character was added or lost.
     whole = deletions.where("at = 0").select("rest", F.col("key").alias("shorter"))
     added = stored(deletions.where("at > 0").join(whole, "rest").select("key", "shorter").distinct(), "additions")
