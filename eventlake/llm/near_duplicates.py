@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import connected_components
+from eventlake.llm.key_filter import likely_matches
 from eventlake.llm.store import stored
 from eventlake.llm.text_bytes import BYTE_CODES, SpanHashes, lower_ascii, mixed, text_slices, word_bounds
 
@@ -217,7 +218,8 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     )
     pairs = members.join(pivots, "bucket").where("node <> pivot").select("node", "pivot").distinct()
     sets = stored(
-        texts.join(weights.select("doc_id"), "doc_id", "left_semi")
+        likely_matches(texts, weights, "doc_id")
+        .join(weights.select("doc_id"), "doc_id", "left_semi")
         .select("text")
         .mapInArrow(_full_sets(words), "node long, shingles array<long>")
         .dropDuplicates(["node"]),
