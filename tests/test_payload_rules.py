@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -146,3 +147,12 @@ def test_kind_of_each_field_is_found_once(spark):
     finally:
         spark.conf.set(shown, before)
     assert plan.count(".schemaOfVariant(") == len(TR.DECLARED_FIELDS)
+
+
+@pytest.mark.parametrize("added", [(), (TR.AddedField("store_and_fwd_flag", "string", "2026-01-01 00:00:00"),)])
+def test_generated_methods_are_short_enough_to_be_compiled(spark, capsys, added):
+    """Java runs methods of over 8,000 bytes without compiling them, which made decoding slow."""
+    records = spark.range(1).selectExpr("id AS seq", "1 AS shard", "current_timestamp() AS arrival_ts", "cast(string(id) as binary) AS data")
+    TR.classify_for_landing(records, added=added).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
