@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import connected_components
+from eventlake.llm.key_filter import likely_matches
 from eventlake.llm.store import stored
 from eventlake.llm.text_bytes import BYTE_CODES, SpanHashes, lower_ascii, mixed, text_slices, word_bounds
 
@@ -180,6 +181,15 @@ def _links_outside_pivots(members: DataFrame, pivots: DataFrame, labels: DataFra
     return blocks.groupBy("bucket", "row", "column").applyInPandas(_links_in_block(percent), "a long, b long")
 
 
+def candidate_texts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The rows of `texts` whose doc_id occurs in `candidates`; most others are dropped before texts are shuffled.
+
+    This is an inner join, as Spark would move a semi-join below the filter and shuffle every text.
+    """
+    wanted = candidates.select("doc_id").distinct()
+    return likely_matches(texts, wanted, "doc_id").join(wanted, "doc_id")
+
+
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets are linked by a Jaccard similarity of `percent` or more.
 
@@ -204,7 +214,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     )
     banded = classes.select("node", "doc_id", F.explode("bands").alias("bucket"))
     shared = stored(banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "buckets")
-    members = stored(banded.join(shared, "bucket"), "bucket-members")
+    members = stored(likely_matches(banded, shared, "bucket").join(shared, "bucket"), "bucket-members")
 
     # The pivot is the class that shares most buckets with most others, as the original of a group does.
     weights = stored(members.groupBy("node").agg(F.sum("size").alias("weight"), F.min("doc_id").alias("doc_id")), "weights")
@@ -217,7 +227,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     )
     pairs = members.join(pivots, "bucket").where("node <> pivot").select("node", "pivot").distinct()
     sets = stored(
-        texts.join(weights.select("doc_id"), "doc_id", "left_semi")
+        candidate_texts(texts, weights)
         .select("text")
         .mapInArrow(_full_sets(words), "node long, shingles array<long>")
         .dropDuplicates(["node"]),

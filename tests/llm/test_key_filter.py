@@ -28,3 +28,19 @@ def test_only_lines_that_may_have_a_partner_are_shuffled(spark, monkeypatch):
     found = line_duplicates.without_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {row.doc_id for row in found if row.n_removed_lines} == {499}
     assert passed[0] < 250
+
+
+def test_texts_without_a_candidate_are_dropped_before_the_shuffle(spark):
+    from eventlake.llm.near_duplicates import candidate_texts
+
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to be sent to every task
+    try:
+        texts = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "doc_id long, text string")
+        found = candidate_texts(texts, spark.createDataFrame([(1,), (1,), (3,)], "doc_id long"))
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert 0 <= plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
+        assert sorted(row.text for row in found.collect()) == ["a", "b"]
+    finally:
+        spark.conf.set(threshold, previous)
