discover_schema: search each payload for long numbers once

Symptom: discovering the schema of a million trip payloads took seven times the CPU time of parsing them.
Evidence: the plan searched the whole payload text again for each of its keys, and worked out a value's schema again for each kind it was compared with; CPU samples showed over a quarter of the time in regular expressions.
Fix: look for long numbers before an object is taken apart, and keep each value's schema in a column that the rules read.
Effect: at 1 GB of input CPU 1384 -> 598 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 127 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8549 -> 3049 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.91 GB, longest task 217 -> 81 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1258 -> 865 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 107 -> 72 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,10 +27,15 @@ def payload_fields(records: DataFrame, *keep: str) -> DataFrame:
     A key repeated within one object counts once, with its last value.
     """
     parsed = parse_payloads(records.select(*keep, "data")).where(F.col("_is_object"))
-    texts = F.when(F.col("_text").rlike(LONG_NUMBER), F.from_json("_text", "map<string,string>")).alias("_texts")
-    exploded = parsed.select(*keep, texts, F.explode(F.try_variant_get("_doc", "$", "map<string,variant>")))
-    kinds = exploded.select(*keep, "key", "value", _written_kind(P.json_kind(F.col("value"))).alias("kind"))
-    return kinds.select(
+    # The texts are found before an object is taken apart, else Spark looks for long numbers again for each key.
+    texts = F.when(F.col("_text").rlike(LONG_NUMBER), F.from_json("_text", "map<string,string>"))
+    objects = parsed.select(*keep, "_doc", texts.alias("_texts"))
+    exploded = objects.select(*keep, "_texts", F.explode(F.try_variant_get("_doc", "$", "map<string,variant>")))
+    # Each step reads the columns of the one before, so that no value's schema is worked out twice.
+    schemas = exploded.select("*", F.schema_of_variant("value").alias("_schema"))
+    kinds = schemas.select("*", P.kind_of_schema(F.col("_schema")).alias("_kind"))
+    written = kinds.select(*keep, "key", "value", _written_kind(F.col("_kind")).alias("kind"))
+    return written.select(
         *keep,
         F.col("key").alias("field"),
         "kind",

@@ -44,6 +44,29 @@ def test_discover_schema(spark, data_root, folder):
         assert r.min_number == pytest.approx(s["min"]) and r.max_number == pytest.approx(s["max"]), key
 
 
+def test_objects_are_searched_for_long_numbers_before_they_are_taken_apart(spark):
+    records = spark.createDataFrame([(b'{"a": 1}',)], "data binary")
+    # The plan is printed from its last step to its first.
+    plan = schema.discover_schema(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(schema.LONG_NUMBER) == 1
+    assert plan.index("Generate explode") < plan.index(schema.LONG_NUMBER)
+    assert plan.count("schemaOfVariant(") == 1
+
+
+def test_discover_schema_of_odd_payloads(spark):
+    # Payloads made up for the test: repeated, without keys, not objects, not UTF-8, and none at all.
+    payloads = [
+        b'{"a": 12345678901234567890, "b": "x"}', b'{"a": 12345678901234567890, "b": "x"}', b'{"a": "long", "a": null, "": [1]}',
+        b"{}", b"[1]", b"", b'{"a": 1', b'{"c": "\xff"}', None,
+    ]
+    found = schema.discover_schema(spark.createDataFrame([(payload,) for payload in payloads], "data binary")).collect()
+    assert {tuple(row[:2]) + (row.nulls, *row.kinds, row.max_length, row.min_number, row.max_number) for row in found} == {
+        ("a", 3, 1, "integer", "null", None, 12345678901234567890.0, 12345678901234567890.0),
+        ("b", 2, 0, "string", 1, None, None),
+        ("", 1, 0, "array", None, None, None),
+    }
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_unexpected_fields(spark, data_root, folder):
     path = f"{data_root}/{folder}/trip_records.parquet"
