@@ -5,8 +5,9 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import Observation
 
-from eventlake.plans import maintenance
+from eventlake.plans import landing, maintenance
 from eventlake.plans.landing import LakeLayout, land_batch
 from eventlake.session import new_work_dir
 from eventlake.sources import lake, landings
@@ -78,6 +79,42 @@ def test_stream_batch_and_maintenance_share_one_lake(spark, monkeypatch):
     assert sorted(row.seq for row in errors.collect()) == [n for n in range(400) if n % 11 == 0]
 
 
+def fresh_lake(spark):
+    return LakeLayout.under(new_work_dir(spark, "lake"), f"lake_{uuid.uuid4().hex[:8]}")
+
+
+def test_a_landing_reads_its_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    source = records(spark, 0, 60)
+    totals = land_batch(spark, spark.createDataFrame(source.rdd.map(seen), source.schema), fresh_lake(spark))
+    assert sum(totals.values()) == read.value == 60
+
+
+@pytest.mark.parametrize("kept", ["seq > 3", "false"])
+def test_a_landing_that_loses_records_fails(spark, monkeypatch, kept):
+    classify = landing.classify_for_landing
+    monkeypatch.setattr(landing, "classify_for_landing", lambda rows, *args, **more: classify(rows.where(kept), *args, **more))
+    with pytest.raises(RuntimeError, match="from 60 inputs"):
+        land_batch(spark, records(spark, 0, 60), fresh_lake(spark))
+
+
+def test_records_observed_twice_are_not_lost(spark, monkeypatch):
+    # Stands in for a task that ran again, whose records are observed twice.
+    monkeypatch.setattr(landing, "Observation", lambda: type("Twice", (Observation,), {"get": {"records": 61}})())
+    assert sum(land_batch(spark, records(spark, 0, 60), fresh_lake(spark)).values()) == 60
+
+
+def test_an_empty_landing_adds_nothing(spark):
+    layout = fresh_lake(spark)
+    assert land_batch(spark, records(spark, 0, 1).where("seq < 0"), layout) == {}
+    assert spark.table(layout.table).isEmpty()
+
+
 def test_compaction_plans_files_by_their_stored_sizes(spark):
     table = f"sizes_{uuid.uuid4().hex[:8]}"
     work, target = new_work_dir(spark, "sizes"), 200_000
