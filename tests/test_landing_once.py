@@ -95,6 +95,18 @@ def test_a_landing_reads_its_input_once(spark):
     assert sum(totals.values()) == read.value == 60
 
 
+def test_a_landing_stream_reads_each_record_once(spark):
+    work = new_work_dir(spark, "read-once")
+    source, checkpoint = os.path.join(work, "source"), os.path.join(work, "checkpoint")
+    layout, read = LakeLayout.under(work, f"read_once_{uuid.uuid4().hex[:8]}"), []
+    for first in (0, 40):  # the stream is stopped and started again
+        write_piece(records(spark, first, first + 40), source)
+        stream = jobs.start_land_trips(spark, read_stream(spark, source), layout, checkpoint, TRIGGER)
+        run(stream)
+        read.append(sum(progress.numInputRows for progress in stream.recentProgress))
+    assert read == [40, 40]
+
+
 @pytest.mark.parametrize("kept", ["seq > 3", "false"])
 def test_a_landing_that_loses_records_fails(spark, monkeypatch, kept):
     classify = landing.classify_for_landing
